@@ -19,6 +19,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
@@ -56,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def broadcast_row_limit(spark: SparkSession, default: int = 500_000) -> int:
     """Largest lookup, in rows, that joins may broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(default)))
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, so later jobs reread it instead of recomputing.
+
+    Uses a reliable checkpoint in :func:`checkpoint_root`; the data then
+    survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
