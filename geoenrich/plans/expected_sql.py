@@ -350,3 +350,42 @@ REPORT_INCOME_QUALITY_BY_TOWN_SQL = _mean_by("ville", "c_indice_qualite_rev", "q
 REPORT_HOUSING_TOTALS_SQL = _totals(["propr", "locat", "locat_hlm"], "type_logement")
 REPORT_EDUCATION_TOTALS_SQL = _totals(["et_niv0", "et_niv1", "et_niv2"], "niveau_education")
 REPORT_COUPLE_TOTALS_SQL = _totals(["tx_coupsenf", "tx_coupaenf"], "type_couple")
+
+# The stream's committed rows equal the batch geocodes as a multiset.
+GEOCODE_CUSTOMER_STREAM_SQL = GEOCODE_CUSTOMERS_SQL
+
+EXPORT_ENRICHED_CSV_SQL = f"""WITH {_geo_ctes()}
+SELECT {", ".join(f"nullif(CAST({c.strip()} AS VARCHAR), '') AS {c.strip()}" for c in (_GEO_OUT + ", " + _GEO_CODES).split(","))}
+FROM geo"""
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS output, count(*) AS rows FROM ({sql})"
+
+
+ENRICH_END_TO_END_SQL = "\nUNION ALL\n".join(
+    _count(n, q)
+    for n, q in (
+        ("enriched_clients", GEOCODE_CUSTOMERS_SQL),
+        ("age_sexe_results", ESTIMATE_AGE_SEX_SQL),
+        ("enriched_clients_with_references", ATTACH_AREA_PROFILE_SQL),
+        ("report_title_counts", REPORT_TITLE_COUNTS_SQL),
+        ("report_town_counts", REPORT_TOWN_COUNTS_SQL),
+        ("report_sex_shares", REPORT_SEX_SHARES_SQL),
+        ("report_sex_by_town", REPORT_SEX_BY_TOWN_SQL),
+        ("report_insee_counts", REPORT_INSEE_COUNTS_SQL),
+        ("report_insee_shares", REPORT_INSEE_SHARES_SQL),
+        ("report_town_shares", REPORT_TOWN_SHARES_SQL),
+        ("report_age_distribution", REPORT_AGE_DISTRIBUTION_SQL),
+        ("report_mean_age_by_town", REPORT_MEAN_AGE_BY_TOWN_SQL),
+        ("report_age_band_counts", REPORT_AGE_BAND_COUNTS_SQL),
+        ("report_mean_age_by_sex", REPORT_MEAN_AGE_BY_SEX_SQL),
+        ("report_mean_income_by_town", REPORT_MEAN_INCOME_BY_TOWN_SQL),
+        ("report_housing_totals", REPORT_HOUSING_TOTALS_SQL),
+        ("report_housing_quality_by_commune", REPORT_HOUSING_QUALITY_BY_COMMUNE_SQL),
+        ("report_education_totals", REPORT_EDUCATION_TOTALS_SQL),
+        ("report_single_parent_by_commune", REPORT_SINGLE_PARENT_BY_COMMUNE_SQL),
+        ("report_couple_totals", REPORT_COUPLE_TOTALS_SQL),
+        ("report_income_quality_by_town", REPORT_INCOME_QUALITY_BY_TOWN_SQL),
+    )
+)
