@@ -87,21 +87,23 @@ def first_name_mean_age(columns: list[str], as_of_year: int, weighted: bool = Fa
 
     Unweighted: the mean of ``as_of_year - y`` over years whose count is above 0.
     Weighted: the same ages weighted by the counts. NULL counts are skipped and
-    years without a column are ignored; NULL when no year qualifies.
+    years without a column are ignored; NULL when no year qualifies. The sum
+    over the year columns is one SQL expression, planned in a single call.
     """
     present = set(columns)
-    num = F.lit(0.0)
-    den = F.lit(0.0)
+    num_terms, den_terms = [], []
     for year in range(FIRST_BIRTH_YEAR, LAST_BIRTH_YEAR + 1):
         name = f"n{year}"
         if name not in present:
             continue
-        n = F.col(name).cast("double")
-        age = F.lit(float(as_of_year - year))
-        weight = F.when(n > 0, n if weighted else F.lit(1.0)).otherwise(F.lit(0.0))
-        num = num + weight * age
-        den = den + weight
-    return F.try_divide(num, F.when(den > 0, den))
+        count = f"CAST(`{name}` AS DOUBLE)"
+        weight = count if weighted else "1.0D"
+        num_terms.append(f"CASE WHEN {count} > 0 THEN {weight} * {float(as_of_year - year)}D ELSE 0.0D END")
+        den_terms.append(f"CASE WHEN {count} > 0 THEN {weight} ELSE 0.0D END")
+    if not num_terms:
+        return F.lit(None).cast("double")
+    num, den = " + ".join(num_terms), " + ".join(den_terms)
+    return F.expr(f"try_divide({num}, CASE WHEN ({den}) > 0 THEN ({den}) END)")
 
 
 def blend_ages(geo: Column, name: Column) -> Column:

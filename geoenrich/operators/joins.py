@@ -20,10 +20,28 @@ from pyspark.sql import functions as F
 from geoenrich.session import broadcast_row_limit
 
 
+# Size decisions already proven, by lookup plan, input files and row limit. A decision only
+# picks the join strategy, never the rows, so it is safe to reuse within a process.
+_DECISIONS: dict[tuple, bool] = {}
+
+
+def _decision_key(df: DataFrame, limit: int) -> tuple | None:
+    try:
+        return (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    except Exception:
+        return None
+
+
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (one bounded job)."""
+    """True when ``df`` has at most ``max_rows`` rows (one bounded job, remembered per plan)."""
     limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    key = _decision_key(df, limit)
+    if key is not None and key in _DECISIONS:
+        return _DECISIONS[key]
+    fits = df.limit(limit + 1).count() <= limit
+    if key is not None:
+        _DECISIONS[key] = fits
+    return fits
 
 
 def lookup_join(
