@@ -66,8 +66,9 @@ def splittable_left_join(left: DataFrame, right: DataFrame, left_key: str, right
     """Left outer equi-join of two large tables, as inner join plus anti join.
 
     Rows of ``left`` whose key is NULL or unmatched appear once with NULL right
-    columns; matched rows appear once per matching right row. Both joins shuffle
-    on the same keys, so Spark reuses the exchanges.
+    columns; matched rows appear once per matching right row. The anti join
+    needs only the right side's key, so column pruning makes its copy of the
+    right side a narrower, cheaper scan.
     """
     matched = left.join(right, left[left_key] == right[right_key], "inner")
     unmatched = left.join(right, left[left_key] == right[right_key], "left_anti").select(

@@ -20,7 +20,7 @@ REPORT_YEAR = rp.DEFAULT_REPORT_YEAR
 
 
 def _customers(spark: SparkSession, folder: str) -> DataFrame:
-    return T.read_table(spark, folder, T.CUSTOMERS)
+    return T.read_fact_table(spark, folder, T.CUSTOMERS)
 
 
 def geocoded(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -72,7 +72,7 @@ def geocode_all_roles(spark: SparkSession, folder: str) -> DataFrame:
 
 def geocode_contacts_split_names(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts with title, first and last name split from one field, then geocoded."""
-    contacts = T.read_table(spark, folder, T.CONTACTS)
+    contacts = T.read_fact_table(spark, folder, T.CONTACTS)
     return geo_ops.geocode(
         contacts, T.read_table(spark, folder, T.POSTCODES), T.read_table(spark, folder, T.IRIS_AREAS), split_name=True
     )

@@ -41,6 +41,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, key: str = "id") -> DataFrame:
+    """Give a row-wise pipeline all the cores when its scan has fewer splits than the session's parallelism.
+
+    A table stored as one small file with one row group is read by one task,
+    and broadcast joins add no shuffle that would spread the rows. Such scans
+    are hash-partitioned on ``key``; a large table already has more splits
+    than cores and is returned unchanged, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key in df.columns else df.repartition(cores)
+
+
+def read_fact_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A customer-sized input table, spread over the cores (see :func:`spread`)."""
+    return spread(read_table(spark, folder, name))
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/tables/{name}"
 
