@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.operators import demographics, geocode as geo_ops, lookups, profile
 from geoenrich.plans import reports as rp
+from geoenrich.session import materialize
 from geoenrich.sources import tables as T
 
 # Year ages and birth years are computed for.
@@ -256,80 +257,119 @@ def area_profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------------------
 
 
+def _deliver(spark: SparkSession, report: rp.Report) -> DataFrame:
+    """Write the report's summary and detail extract; return the summary."""
+    from geoenrich.session import output_root
+
+    rp.write_report(report, f"{output_root(spark)}/reports/single")
+    return report.summary
+
+
+def _stored_geocodes(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(geocoded(spark, folder))
+
+
+def _stored_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(estimates(spark, folder))
+
+
+def _stored_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(with_profile(spark, folder))
+
+
 def report_title_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.title_counts(geocoded(spark, folder)).summary
+    """Customers per title as written, most frequent first. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.title_counts(_stored_geocodes(spark, folder)))
 
 
 def report_town_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.town_counts(geocoded(spark, folder)).summary
+    """Customers per town as written, most frequent first. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.town_counts(_stored_geocodes(spark, folder)))
 
 
 def report_sex_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.sex_shares(geocoded(spark, folder)).summary
+    """Share of customers per title-derived sex. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.sex_shares(_stored_geocodes(spark, folder)))
 
 
 def report_sex_by_town(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.sex_by_town(geocoded(spark, folder)).summary
+    """Customers per town and title-derived sex, both sexes always present. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.sex_by_town(_stored_geocodes(spark, folder)))
 
 
 def report_insee_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.insee_counts(geocoded(spark, folder)).summary
+    """Customers per matched commune code, most frequent first. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.insee_counts(_stored_geocodes(spark, folder)))
 
 
 def report_insee_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.insee_shares(geocoded(spark, folder)).summary
+    """Share of matched customers per commune code. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.insee_shares(_stored_geocodes(spark, folder)))
 
 
 def report_town_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.town_shares(geocoded(spark, folder)).summary
+    """Share of customers per town as written. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.town_shares(_stored_geocodes(spark, folder)))
 
 
 def report_age_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.age_distribution(estimates(spark, folder), REPORT_YEAR).summary
+    """Customers per age in years (report year minus birth year). Writes the summary and its detail extract."""
+    return _deliver(spark, rp.age_distribution(_stored_estimates(spark, folder), REPORT_YEAR))
 
 
 def report_mean_age_by_town(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.mean_age_by_town(estimates(spark, folder), REPORT_YEAR).summary
+    """Mean age per town. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.mean_age_by_town(_stored_estimates(spark, folder), REPORT_YEAR))
 
 
 def report_age_band_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.age_band_counts(estimates(spark, folder), REPORT_YEAR).summary
+    """Customers per 20-year age band, empty bands listed. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.age_band_counts(_stored_estimates(spark, folder), REPORT_YEAR))
 
 
 def report_mean_age_by_sex(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.mean_age_by_sex(estimates(spark, folder), REPORT_YEAR).summary
+    """Mean age per value of the output sex column. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.mean_age_by_sex(_stored_estimates(spark, folder), REPORT_YEAR))
 
 
 def report_mean_age_by_estimated_sex(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.mean_age_by_sex(estimates(spark, folder), REPORT_YEAR, group="e_sexe").summary
+    """Mean age per estimated sex. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.mean_age_by_sex(_stored_estimates(spark, folder), REPORT_YEAR, group="e_sexe"))
 
 
 def report_mean_income_by_town(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.mean_income_by_town(with_profile(spark, folder)).summary
+    """Mean neighbourhood income per customer town, over customers. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.mean_income_by_town(_stored_profile(spark, folder)))
 
 
 def report_housing_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.housing_totals(with_profile(spark, folder)).summary
+    """Owner, tenant and social-tenant totals over customers' areas. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.housing_totals(_stored_profile(spark, folder)))
 
 
 def report_housing_quality_by_commune(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.housing_quality_by_commune(with_profile(spark, folder)).summary
+    """Mean housing-quality index per matched commune name. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.housing_quality_by_commune(_stored_profile(spark, folder)))
 
 
 def report_education_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.education_totals(with_profile(spark, folder)).summary
+    """Totals per education level over customers' areas. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.education_totals(_stored_profile(spark, folder)))
 
 
 def report_single_parent_by_commune(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.single_parent_by_commune(with_profile(spark, folder)).summary
+    """Mean single-parent family rate per matched commune name. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.single_parent_by_commune(_stored_profile(spark, folder)))
 
 
 def report_couple_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.couple_totals(with_profile(spark, folder)).summary
+    """Totals of the couple rates with and without children over customers' areas. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.couple_totals(_stored_profile(spark, folder)))
 
 
 def report_income_quality_by_town(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.income_quality_by_town(with_profile(spark, folder)).summary
+    """Mean income-quality index per customer town. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.income_quality_by_town(_stored_profile(spark, folder)))
 
 
 def _report_bundle(spark: SparkSession, built: list[rp.Report], folder_name: str) -> DataFrame:
@@ -350,18 +390,18 @@ def _report_bundle(spark: SparkSession, built: list[rp.Report], folder_name: str
 
 def customer_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The seven customer summaries with detail extracts, written under ``reports/customers``."""
-    geo = geocoded(spark, folder)
+    geo = _stored_geocodes(spark, folder)
     return _report_bundle(spark, [make(geo) for make in rp.CUSTOMER_REPORTS], "customers")
 
 
 def age_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The four age summaries with detail extracts, written under ``reports/ages``."""
-    est = estimates(spark, folder)
+    est = _stored_estimates(spark, folder)
     return _report_bundle(spark, [make(est, REPORT_YEAR) for make in rp.AGE_REPORTS], "ages")
 
 
 def area_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The seven area summaries with detail extracts, written under ``reports/areas``."""
-    prof = with_profile(spark, folder)
+    prof = _stored_profile(spark, folder)
     return _report_bundle(spark, [make(prof) for make in rp.AREA_REPORTS], "areas")
 
