@@ -36,14 +36,16 @@ def geocoded(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def estimates(spark: SparkSession, folder: str, geo: DataFrame | None = None, fold_lookup_names: bool = False, **options) -> DataFrame:
     """Age and sex estimates of the customers (not written)."""
-    geo = geocoded(spark, folder) if geo is None else geo
+    customers = _customers(spark, folder)
+    if geo is None:
+        geo = geo_ops.geocode(
+            customers, T.read_table(spark, folder, T.POSTCODES), T.read_table(spark, folder, T.IRIS_AREAS)
+        )
     area_ages = lookups.area_mean_ages(T.read_table(spark, folder, T.AREA_DEMOGRAPHICS))
     name_ages = lookups.first_name_mean_ages(
         T.read_table(spark, folder, T.FIRST_NAMES), AS_OF_YEAR, fold_names=fold_lookup_names
     )
-    return demographics.estimate_age_sex(
-        _customers(spark, folder), geo, area_ages, name_ages, as_of_year=AS_OF_YEAR, **options
-    )
+    return demographics.estimate_age_sex(customers, geo, area_ages, name_ages, as_of_year=AS_OF_YEAR, **options)
 
 
 def with_profile(spark: SparkSession, folder: str, geo: DataFrame | None = None, first_match: bool = False) -> DataFrame:
@@ -199,7 +201,9 @@ def confidence_label_by_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_geocodes_by_row_id(spark: SparkSession, folder: str) -> DataFrame:
     """Geocodes attached to raw customers by load row number against business number."""
-    return demographics.geocodes_by_row_id(_customers(spark, folder), geocoded(spark, folder))
+    customers = _customers(spark, folder)
+    geo = geo_ops.geocode(customers, T.read_table(spark, folder, T.POSTCODES), T.read_table(spark, folder, T.IRIS_AREAS))
+    return demographics.geocodes_by_row_id(customers, geo)
 
 
 def area_mean_age(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,11 +11,12 @@ never loses or repeats a customer row.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geoenrich.operators.geocode import geocode
-from geoenrich.session import checkpoint_root, output_root
+from geoenrich.session import checkpoint_root, output_root, path_exists
 from geoenrich.sources import tables as T
 
 
@@ -67,6 +68,10 @@ def geocode_customer_stream(spark: SparkSession, folder: str) -> DataFrame:
     key = hashlib.sha1(f"{source}|{output_root(spark)}".encode("utf-8")).hexdigest()[:16]
     sink = f"{output_root(spark)}/stream/{key}/enriched_clients"
     checkpoint = f"{checkpoint_root(spark)}/geocode_customer_stream/{key}"
+    if path_exists(spark, checkpoint) and not path_exists(spark, f"{sink}/_spark_metadata"):
+        # Progress without the output it describes (the output folder was removed):
+        # resuming would skip every row, so start over in a new checkpoint folder.
+        checkpoint = f"{checkpoint}-{uuid.uuid4().hex[:8]}"
     query = start_geocode_stream(
         spark, source, T.read_table(spark, folder, T.POSTCODES), T.read_table(spark, folder, T.IRIS_AREAS), sink, checkpoint
     )
