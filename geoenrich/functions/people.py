@@ -68,7 +68,7 @@ def sex_from_first_name(declared: Column, prenom: Column) -> Column:
     )
 
 
-def area_mean_age(row_band: callable = F.col) -> Column:
+def area_mean_age() -> Column:
     """Mean resident age of an area row: sum(band x midpoint) / sum(bands).
 
     NULL when a band is NULL or all bands are 0.
@@ -76,7 +76,7 @@ def area_mean_age(row_band: callable = F.col) -> Column:
     num = None
     den = None
     for name, mid in AGE_BAND_MIDPOINTS:
-        band = row_band(name).cast("double")
+        band = F.col(name).cast("double")
         num = band * F.lit(mid) if num is None else num + band * F.lit(mid)
         den = band if den is None else den + band
     return F.try_divide(num, den)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoenrich.session import output_root
 
+CATALOG_DATABASE_CONF = "spark.geoenrich.catalog.database"
+
 # Stored names of the input tables.
 CUSTOMERS = "true_table_entree"
 CONTACTS = "contact_list"
@@ -68,24 +70,37 @@ def csv_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/csv/{name}"
 
 
-def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing an earlier one; return the stored table."""
+def catalog_database(spark: SparkSession) -> str | None:
+    """Catalog database that results are saved into, when ``spark.geoenrich.catalog.database`` is set."""
+    return spark.conf.get(CATALOG_DATABASE_CONF, None) or None
+
+
+def _write(df: DataFrame, name: str, mode: str, path: str | None) -> DataFrame:
     spark = df.sparkSession
+    database = catalog_database(spark) if path is None else None
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        df.write.mode(mode).format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        return spark.table(f"`{database}`.`{name}`")
     target = path or table_path(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode(mode).parquet(target)
     stored = spark.read.parquet(target)
     stored.createOrReplaceTempView(name)
     return stored
 
 
+def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name``, replacing an earlier one; return the stored table.
+
+    The table goes to the catalog database named by ``spark.geoenrich.catalog.database``
+    when set, else to a Parquet folder under the output root (registered as a view).
+    """
+    return _write(df, name, "overwrite", path)
+
+
 def append_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Append ``df`` to table ``name`` without rewriting what is there."""
-    spark = df.sparkSession
-    target = path or table_path(spark, name)
-    df.write.mode("append").parquet(target)
-    stored = spark.read.parquet(target)
-    stored.createOrReplaceTempView(name)
-    return stored
+    return _write(df, name, "append", path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
