@@ -375,10 +375,9 @@ def report_income_quality_by_town(spark: SparkSession, folder: str) -> DataFrame
 def _report_bundle(spark: SparkSession, built: list[rp.Report], folder_name: str) -> DataFrame:
     """Write each report's summary and detail; list them with their row counts."""
     out = f"{output_root(spark)}/reports/{folder_name}"
+    summary_counts = rp.write_reports(built, out)
     rows = []
-    for report in built:
-        rp.write_report(report, out)
-        summary_rows = spark.read.options(**T.CSV_OPTIONS).csv(f"{out}/{report.name}/summary").count()
+    for report, summary_rows in zip(built, summary_counts):
         detail_rows = spark.read.options(**T.CSV_OPTIONS).option("multiLine", "true").csv(f"{out}/{report.name}/detail").count()
         rows.append((report.name, report.sheet, report.chart, summary_rows, detail_rows))
     return spark.createDataFrame(

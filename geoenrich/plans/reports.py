@@ -8,6 +8,7 @@ customer row counts once, so an area weighs as much as its customers.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.functions import people
 from geoenrich.operators import summaries
-from geoenrich.sources.tables import write_csv
+from geoenrich.sources.tables import CSV_OPTIONS, write_csv
 
 
 @dataclass(frozen=True)
@@ -165,7 +166,22 @@ AREA_REPORTS: tuple[Callable[[DataFrame], Report], ...] = (
 )
 
 
-def write_report(report: Report, folder: str) -> None:
-    """Write the summary and the detail extract as CSV folders under ``folder/<name>``."""
+def write_report(report: Report, folder: str) -> int:
+    """Write the summary and the detail extract as CSV folders under ``folder/<name>``.
+
+    Returns the number of summary rows written.
+    """
     write_csv(report.summary, f"{folder}/{report.name}/summary")
     write_csv(report.detail, f"{folder}/{report.name}/detail")
+    spark = report.summary.sparkSession
+    return spark.read.options(**CSV_OPTIONS).csv(f"{folder}/{report.name}/summary").count()
+
+
+def write_reports(reports: list[Report], folder: str, concurrent_jobs: int = 4) -> list[int]:
+    """Write several reports, submitting up to ``concurrent_jobs`` Spark jobs at a time.
+
+    Report jobs are small next to a cluster; running a few at once keeps the
+    executors busy. Returns the summary row counts in the order given.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        return list(pool.map(lambda r: write_report(r, folder), reports))
