@@ -134,6 +134,14 @@ GEOCODE_MATCH_QUALITY_COUNTS_SQL = f"""WITH {_geo_ctes()}
 SELECT c_qualite_iris, count(*) AS rows, count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM geo) AS share
 FROM geo GROUP BY c_qualite_iris ORDER BY c_qualite_iris"""
 
+GEOCODE_QUALITY_BY_DEPARTMENT_SQL = f"""WITH {_geo_ctes()}
+SELECT substr(lpad(CAST(cp AS VARCHAR), 5, '0'), 1, 2) AS departement, count(*) AS rows,
+  count(*) FILTER (WHERE c_qualite_iris = 1) AS area_matched,
+  count(*) FILTER (WHERE c_qualite_iris = 2) AS commune_only,
+  count(*) FILTER (WHERE c_qualite_iris = 8) AS unmatched,
+  (count(*) FILTER (WHERE c_qualite_iris IN (1, 2))) / CAST(count(*) AS DOUBLE) AS matched_share
+FROM geo GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
 UNMATCHED_ADDRESS_SUMMARY_SQL = f"""WITH {_geo_ctes()}
 SELECT cp, ville, count(*) AS customers FROM geo WHERE c_qualite_iris = 8 GROUP BY cp, ville"""
 

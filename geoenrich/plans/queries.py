@@ -130,6 +130,27 @@ def geocode_match_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def geocode_quality_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Per postcode département (first two digits of the 5-digit postcode): geocoded rows by match quality.
+
+    Columns: departement (NULL for a missing postcode), rows, area_matched,
+    commune_only, unmatched, and matched_share (rows with a commune over rows).
+    """
+    geo = geocoded(spark, folder)
+    dept = F.substring(F.lpad(F.col("cp").cast("string"), 5, "0"), 1, 2)
+    return (
+        geo.groupBy(dept.alias("departement"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("c_qualite_iris") == 1).alias("area_matched"),
+            F.count_if(F.col("c_qualite_iris") == 2).alias("commune_only"),
+            F.count_if(F.col("c_qualite_iris") == 8).alias("unmatched"),
+        )
+        .withColumn("matched_share", (F.col("area_matched") + F.col("commune_only")) / F.col("rows"))
+        .orderBy("departement")
+    )
+
+
 def unmatched_address_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Postcode and town spellings that matched no commune, with their customer counts."""
     geo = geocoded(spark, folder)
