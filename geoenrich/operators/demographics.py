@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from geoenrich.functions import people
 from geoenrich.functions.text import fold_first_name
 from geoenrich.operators.joins import lookup_join, splittable_left_join
+from geoenrich.session import materialize
 
 # Output columns of the estimate, in order.
 RESULT_COLUMNS = (
@@ -125,6 +126,10 @@ def estimate_age_sex(
             F.when(F.col("e_age").isNotNull(), F.lit(people.AGE_ESTIMATED)).otherwise(F.lit(people.AGE_UNKNOWN)),
         )
 
+    if shrink_to is not None:
+        # The centre is computed from the same rows it is applied to: store them once
+        # instead of running the joins twice.
+        df = materialize(df)
     if shrink_to == "all":
         centre = df.agg(F.avg("e_age")).scalar()
         df = df.withColumn("e_age", people.shrink(F.col("e_age"), centre))

@@ -1,4 +1,7 @@
-"""Hand-computed cases for the row rules, on small rows built by each test."""
+"""Hand-computed cases for the row rules, on small rows built by each test.
+
+All names, titles, towns and codes here are made up for the tests.
+"""
 
 from __future__ import annotations
 
