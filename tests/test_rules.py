@@ -155,3 +155,17 @@ def test_duplicate_lookup_keys_multiply_rows_unless_first_match(spark):
     assert len(one) == 1
     no_locality = geo_ops.geocode(customers.drop("lieu_dit"), refcp, iris, roles=roles, first_match=True).collect()
     assert no_locality[0]["c_qualite_iris"] == 1
+
+
+def test_roles_bind_to_differently_named_columns(spark):
+    customers = spark.createDataFrame(
+        [(1, "Évry", 1000, "M.", "Jean")], "id bigint, `Ville` string, `Code Postal` int, Titre string, `Prénom` string"
+    )
+    refcp = spark.createDataFrame([(1, "1001", "EVRY", 1000)], "id bigint, code_commune_insee string, nom_de_la_commune string, code_postal int")
+    iris = spark.createDataFrame([(1, "010010000", "EVRY", "01001")], "id bigint, code_iris string, lib_iris string, depcom string")
+    roles = {"ville": "Ville", "cp": "Code Postal", "civilite": "Titre", "prenom": "Prénom"}
+    row = geo_ops.geocode(customers, refcp, iris, roles=roles).first()
+    assert (row["civilite"], row["prenom"], row["ville"], row["cp"]) == ("M.", "Jean", "Évry", 1000)
+    assert (row["c_insee"], row["c_qualite_iris"]) == ("01001", 2)
+    with pytest.raises(ValueError):
+        geo_ops.geocode(customers, refcp, iris, roles={"ville": "Town", "cp": "Code Postal"})
