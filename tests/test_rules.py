@@ -169,3 +169,16 @@ def test_roles_bind_to_differently_named_columns(spark):
     assert (row["c_insee"], row["c_qualite_iris"]) == ("01001", 2)
     with pytest.raises(ValueError):
         geo_ops.geocode(customers, refcp, iris, roles={"ville": "Town", "cp": "Code Postal"})
+
+
+def test_near_miss_town_spellings_do_not_match(spark):
+    customers = spark.createDataFrame(
+        [(1, 42000, "Saint-Étienne", "Centre-Ville"), (2, 42000, "St-Étienne", None), (3, 42000, "Saint-Étienne ", None), (4, None, "Saint-Étienne", None)],
+        "id bigint, cp int, ville string, lieu_dit string",
+    )
+    refcp = spark.createDataFrame([(1, "42218", "SAINT ETIENNE", 42000)], "id bigint, code_commune_insee string, nom_de_la_commune string, code_postal int")
+    iris = spark.createDataFrame([(1, "422180101", "centre ville", "42218")], "id bigint, code_iris string, lib_iris string, depcom string")
+    roles = {"cp": "cp", "ville": "ville", "lieu_dit": "lieu_dit"}
+    rows = {r["id"]: (r["c_insee"], r["c_iris"], r["c_qualite_iris"], r["codgeo"]) for r in geo_ops.geocode(customers, refcp, iris, roles=roles, carry=("id",)).collect()}
+    assert rows[1] == ("42218", "0101", 1, "422180101")
+    assert rows[2] == rows[3] == rows[4] == (None, "0000", 8, "0000")
