@@ -74,3 +74,28 @@ def test_global_shrink_keeps_the_mean(spark, ages):
         assert after is None
     else:
         assert after == pytest.approx(before, abs=1e-9)
+
+
+# Letters of French place names, both cases, with the separators that occur in them.
+LATIN = "abcdefghijklmnopqrstuvwxyzàâäçéèêëîïôöùûüÿœæ"
+NAME_CHARS = LATIN + LATIN.upper() + "-' ’"
+ACCENTS = str.maketrans("àâäçéèêëîïôöùûüÿ", "aaaceeeeiioouuuy")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(names=st.lists(st.text(alphabet=NAME_CHARS, max_size=20), min_size=1, max_size=50))
+def test_place_fold_laws(spark, names):
+    from geoenrich.functions.text import fold_place
+
+    rows = [(n, n.upper(), n.lower(), n.lower().translate(ACCENTS)) for n in names]
+    df = spark.createDataFrame(rows, "n string, up string, low string, plain string")
+    folded = df.select(
+        fold_place(F.col("n"), "none").alias("f"),
+        fold_place(fold_place(F.col("n"), "none"), "none").alias("ff"),
+        fold_place(F.col("up"), "none").alias("fu"),
+        fold_place(F.col("low"), "none").alias("fl"),
+        fold_place(F.col("plain"), "none").alias("fp"),
+    ).collect()
+    for r in folded:
+        assert r["f"] == r["ff"] == r["fu"] == r["fl"] == r["fp"]
+        assert "-" not in r["f"] and r["f"].isascii()
