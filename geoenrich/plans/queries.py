@@ -282,7 +282,7 @@ def area_profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def _deliver(spark: SparkSession, report: rp.Report) -> DataFrame:
     """Write the report's summary and detail extract; return the summary."""
-    rp.write_report(report, f"{output_root(spark)}/reports/single")
+    rp.write_report(report, f"{output_root(spark)}/reports/single", count=False)
     return report.summary
 
 

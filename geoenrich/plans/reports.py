@@ -166,13 +166,15 @@ AREA_REPORTS: tuple[Callable[[DataFrame], Report], ...] = (
 )
 
 
-def write_report(report: Report, folder: str) -> int:
+def write_report(report: Report, folder: str, count: bool = True) -> int | None:
     """Write the summary and the detail extract as CSV folders under ``folder/<name>``.
 
-    Returns the number of summary rows written.
+    Returns the number of summary rows written, read back from the files, unless ``count`` is off.
     """
     write_csv(report.summary, f"{folder}/{report.name}/summary")
     write_csv(report.detail, f"{folder}/{report.name}/detail")
+    if not count:
+        return None
     spark = report.summary.sparkSession
     return spark.read.options(**CSV_OPTIONS).csv(f"{folder}/{report.name}/summary").count()
 
