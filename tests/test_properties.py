@@ -99,3 +99,25 @@ def test_place_fold_laws(spark, names):
     for r in folded:
         assert r["f"] == r["ff"] == r["fu"] == r["fl"] == r["fp"]
         assert "-" not in r["f"] and r["f"].isascii()
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(min_value=-5, max_value=9)), min_size=1, max_size=60),
+    block=st.integers(min_value=1, max_value=7),
+)
+def test_block_running_sums_equal_a_plain_cumulative_sum(spark, rows, block):
+    from geoenrich.operators.running import exclusive_running_sums
+
+    numbered, seen = [], {}
+    for part, value in rows:
+        seen[part] = seen.get(part, 0) + 1
+        numbered.append((part, seen[part], value))
+    df = spark.createDataFrame(numbered, "part string, pos long, v long")
+    out = exclusive_running_sums(df, ["part"], "pos", {"before": F.col("v")}, block=block)
+    got = {(r["part"], r["pos"]): r["before"] for r in out.collect()}
+    expected, totals = {}, {}
+    for part, pos, value in numbered:
+        expected[(part, pos)] = totals.get(part, 0)
+        totals[part] = totals.get(part, 0) + value
+    assert got == expected
