@@ -1,7 +1,7 @@
 """Run one named job from the command line.
 
     python -m geoenrich JOB FOLDER [--output DIR] [--show N]
-    spark-submit --py-files geoenrich.zip -m geoenrich enrich_end_to_end /data/tables
+    spark-submit --master yarn --py-files geoenrich.zip geoenrich/__main__.py enrich_end_to_end /data/tables
 
 JOB is one of the names listed by ``python -m geoenrich --list``; FOLDER holds the stored input
 tables. The job's own outputs (tables, CSV, reports) go under --output, or the session's default.

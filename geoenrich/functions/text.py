@@ -45,7 +45,9 @@ def _latin_map() -> dict[str, str]:
 
 LATIN_TO_ASCII: dict[str, str] = _latin_map()
 # One-to-one part, applied with a single translate().
-TRANSLATE_FROM = "".join(k for k, v in LATIN_TO_ASCII.items() if len(v) == 1)
+# Combining marks come last in the list, where translate() has nothing to put for them and drops them.
+COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
+TRANSLATE_FROM = "".join(k for k, v in LATIN_TO_ASCII.items() if len(v) == 1) + COMBINING_MARKS
 TRANSLATE_TO = "".join(v for v in LATIN_TO_ASCII.values() if len(v) == 1)
 # One-to-many part, applied with replace() before the translate.
 MULTI_LETTER = tuple((k, v) for k, v in LATIN_TO_ASCII.items() if len(v) > 1)

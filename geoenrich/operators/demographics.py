@@ -98,7 +98,7 @@ def estimate_age_sex(
     ``(prenom_key, e_age_prenom)``, both unique per key. ``shrink_to`` is
     ``"all"`` to pull ages halfway to the mean of all rows, or a column name to
     pull them to the mean of rows sharing its value (a NULL group loses its
-    age). A declared age column replaces the estimates for every row.
+    age); a column the table lacks counts as ``"all"``. A declared age column replaces the estimates for every row.
     """
     check_columns(customers, first_name, declared_sex, declared_age)
     df = attach_geocodes(customers, geocoded, client_key)
@@ -128,8 +128,11 @@ def estimate_age_sex(
 
     if shrink_to is not None:
         # The centre is computed from the same rows it is applied to: store them once
-        # instead of running the joins twice.
-        df = materialize(df)
+        # instead of running the joins twice, with no column that the result doesn't need.
+        if shrink_to != "all" and shrink_to not in df.columns:
+            shrink_to = "all"
+        needed = {*RESULT_COLUMNS, "_sexe", first_name, shrink_to}
+        df = materialize(df.select(*[c for c in df.columns if c in needed]))
     if shrink_to == "all":
         centre = df.agg(F.avg("e_age")).scalar()
         df = df.withColumn("e_age", people.shrink(F.col("e_age"), centre))

@@ -107,7 +107,7 @@ def bind_roles(customers: DataFrame, roles: Mapping[str, str | None], carry: Seq
     """Select the customer columns bound to roles, named by role, in role order.
 
     A role bound to ``None`` is left out. The locality role may be absent from
-    the table; it then counts as NULL in the IRIS match. ``carry`` columns are
+    the table; it is then a NULL column. ``carry`` columns are
     kept under their own names after the roles.
     """
     by_name = {normalize_name(c): c for c in customers.columns}
@@ -119,6 +119,7 @@ def bind_roles(customers: DataFrame, roles: Mapping[str, str | None], carry: Seq
         source = column if column in customers.columns else by_name.get(normalize_name(column))
         if source is None:
             if role == "lieu_dit":
+                selected.append(F.lit(None).cast("string").alias(role))
                 continue
             raise ValueError(f"column {column!r} for role {role!r} is not in the table")
         selected.append(F.col(source).alias(role))

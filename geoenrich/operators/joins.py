@@ -67,11 +67,12 @@ def splittable_left_join(left: DataFrame, right: DataFrame, left_key: str, right
 
     Rows of ``left`` whose key is NULL or unmatched appear once with NULL right
     columns; matched rows appear once per matching right row. The anti join
-    needs only the right side's key, so column pruning makes its copy of the
-    right side a narrower, cheaper scan.
+    needs each right key once, so a key with very many rows is reduced before
+    the join, where Spark couldn't split it.
     """
     matched = left.join(right, left[left_key] == right[right_key], "inner")
-    unmatched = left.join(right, left[left_key] == right[right_key], "left_anti").select(
+    keys = right.select(F.col(right_key).alias("_known_key")).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["_known_key"], "left_anti").select(
         *[F.col(c) for c in left.columns], *null_columns(right)
     )
     return matched.select(*left.columns, *right.columns).unionByName(unmatched)

@@ -397,3 +397,30 @@ ENRICH_END_TO_END_SQL = "\nUNION ALL\n".join(
         ("report_income_quality_by_town", REPORT_INCOME_QUALITY_BY_TOWN_SQL),
     )
 )
+
+FIRST_NAME_SEX_FROM_BIRTHS_SQL = f"""WITH births AS (
+    SELECT {_fold_first_name('prenom')} AS name_key,
+           coalesce(sum(nombre) FILTER (sexe = 1), 0) AS men, coalesce(sum(nombre) FILTER (sexe = 2), 0) AS women
+    FROM births_by_sex GROUP BY 1
+), unisex AS (
+    SELECT DISTINCT {_fold_first_name('prenom')} AS name_key FROM table_prenoms_table_prenoms WHERE top_unisex = 1
+)
+SELECT id, prenom, sexe,
+       CASE WHEN sexe IN ('H', 'F') THEN sexe
+            WHEN u.name_key IS NOT NULL THEN NULL
+            WHEN women > men THEN 'F' WHEN men > women THEN 'M' END AS e_sexe,
+       women / nullif(women + men, 0) AS part_femmes
+FROM (SELECT *, {_fold_first_name('prenom')} AS name_key FROM true_table_entree) c
+LEFT JOIN births b ON b.name_key = c.name_key LEFT JOIN unisex u ON u.name_key = c.name_key"""
+
+REPORT_CONFIDENCE_BY_TOWN_SQL = f"""SELECT ville, indice_conf_age, count(*) AS customers
+FROM ({ESTIMATE_AGE_SEX_SQL}) WHERE ville IS NOT NULL GROUP BY ALL"""
+
+AREA_PENETRATION_SQL = f"""WITH found AS (
+    SELECT codgeo, count(*) AS n FROM ({GEOCODE_CUSTOMERS_FIRST_MATCH_SQL}) GROUP BY 1
+), areas AS (
+    SELECT codgeo, f + m AS residents FROM tbrefgeo QUALIFY row_number() OVER (PARTITION BY codgeo ORDER BY id) = 1
+)
+SELECT a.codgeo, a.residents::DOUBLE AS residents, coalesce(n, 0) AS customers,
+       1000 * coalesce(n, 0) / nullif(a.residents::DOUBLE, 0) AS per_1000
+FROM areas a LEFT JOIN found ON found.codgeo = a.codgeo"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from geoenrich.operators import demographics, geocode as geo_ops, lookups, profile
 from geoenrich.plans import reports as rp
 from geoenrich.functions.codes import repair_insee
-from geoenrich.functions.text import split_full_name
+from geoenrich.functions.text import fold_first_name, split_full_name
+from geoenrich.operators.joins import lookup_join
 from geoenrich.session import materialize, output_root
 from geoenrich.sources import tables as T
 
@@ -39,10 +40,15 @@ def geocoded(spark: SparkSession, folder: str, **options) -> DataFrame:
 def estimates(spark: SparkSession, folder: str, geo: DataFrame | None = None, fold_lookup_names: bool = False, **options) -> DataFrame:
     """Age and sex estimates of the customers (not written)."""
     customers = _customers(spark, folder)
+    demographics.check_columns(
+        customers, options.get("first_name", "prenom"), options.get("declared_sex"), options.get("declared_age")
+    )
     if geo is None:
         geo = geo_ops.geocode(
             customers, T.read_table(spark, folder, T.POSTCODES), T.read_table(spark, folder, T.IRIS_AREAS)
         )
+        # Matched and unmatched customers both need the geocodes: compute them once, without the other columns.
+        geo = materialize(geo.select("id_client", *demographics.GEO_COLUMNS))
     area_ages = lookups.area_mean_ages(T.read_table(spark, folder, T.AREA_DEMOGRAPHICS))
     name_ages = lookups.first_name_mean_ages(
         T.read_table(spark, folder, T.FIRST_NAMES), AS_OF_YEAR, fold_names=fold_lookup_names
@@ -286,111 +292,111 @@ def _deliver(spark: SparkSession, report: rp.Report) -> DataFrame:
     return report.summary
 
 
-def _stored_geocodes(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(geocoded(spark, folder))
+def _stored_geocodes(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return materialize(geocoded(spark, folder).select(*columns or "*"))
 
 
-def _stored_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(estimates(spark, folder))
+def _stored_estimates(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return materialize(estimates(spark, folder).select(*columns or "*"))
 
 
-def _stored_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(with_profile(spark, folder))
+def _stored_profile(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return materialize(with_profile(spark, folder).select(*columns or "*"))
 
 
 def report_title_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per title as written, most frequent first. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.title_counts(_stored_geocodes(spark, folder)))
+    return _deliver(spark, rp.title_counts(_stored_geocodes(spark, folder, "civilite", "nom", "prenom")))
 
 
 def report_town_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per town as written, most frequent first. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.town_counts(_stored_geocodes(spark, folder)))
+    return _deliver(spark, rp.town_counts(_stored_geocodes(spark, folder, "ville", "nom", "prenom")))
 
 
 def report_sex_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Share of customers per title-derived sex. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.sex_shares(_stored_geocodes(spark, folder)))
+    return _deliver(spark, rp.sex_shares(_stored_geocodes(spark, folder, "civilite")))
 
 
 def report_sex_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per town and title-derived sex, both sexes always present. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.sex_by_town(_stored_geocodes(spark, folder)))
+    return _deliver(spark, rp.sex_by_town(_stored_geocodes(spark, folder, "ville", "civilite")))
 
 
 def report_insee_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per matched commune code, most frequent first. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.insee_counts(_stored_geocodes(spark, folder)))
+    return _deliver(spark, rp.insee_counts(_stored_geocodes(spark, folder, "c_insee")))
 
 
 def report_insee_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Share of matched customers per commune code. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.insee_shares(_stored_geocodes(spark, folder)))
+    return _deliver(spark, rp.insee_shares(_stored_geocodes(spark, folder, "c_insee")))
 
 
 def report_town_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Share of customers per town as written. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.town_shares(_stored_geocodes(spark, folder)))
+    return _deliver(spark, rp.town_shares(_stored_geocodes(spark, folder, "ville")))
 
 
 def report_age_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per age in years (report year minus birth year). Writes the summary and its detail extract."""
-    return _deliver(spark, rp.age_distribution(_stored_estimates(spark, folder), REPORT_YEAR))
+    return _deliver(spark, rp.age_distribution(_stored_estimates(spark, folder, "e_annee_naissance"), REPORT_YEAR))
 
 
 def report_mean_age_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Mean age per town. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.mean_age_by_town(_stored_estimates(spark, folder), REPORT_YEAR))
+    return _deliver(spark, rp.mean_age_by_town(_stored_estimates(spark, folder, "ville", "e_annee_naissance"), REPORT_YEAR))
 
 
 def report_age_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per 20-year age band, empty bands listed. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.age_band_counts(_stored_estimates(spark, folder), REPORT_YEAR))
+    return _deliver(spark, rp.age_band_counts(_stored_estimates(spark, folder, "e_annee_naissance"), REPORT_YEAR))
 
 
 def report_mean_age_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     """Mean age per value of the output sex column. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.mean_age_by_sex(_stored_estimates(spark, folder), REPORT_YEAR))
+    return _deliver(spark, rp.mean_age_by_sex(_stored_estimates(spark, folder, "sexe", "e_annee_naissance"), REPORT_YEAR))
 
 
 def report_mean_age_by_estimated_sex(spark: SparkSession, folder: str) -> DataFrame:
     """Mean age per estimated sex. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.mean_age_by_sex(_stored_estimates(spark, folder), REPORT_YEAR, group="e_sexe"))
+    return _deliver(spark, rp.mean_age_by_sex(_stored_estimates(spark, folder, "e_sexe", "e_annee_naissance"), REPORT_YEAR, group="e_sexe"))
 
 
 def report_mean_income_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Mean neighbourhood income per customer town, over customers. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.mean_income_by_town(_stored_profile(spark, folder)))
+    return _deliver(spark, rp.mean_income_by_town(_stored_profile(spark, folder, "ville", "rev")))
 
 
 def report_housing_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Owner, tenant and social-tenant totals over customers' areas. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.housing_totals(_stored_profile(spark, folder)))
+    return _deliver(spark, rp.housing_totals(_stored_profile(spark, folder, "propr", "locat", "locat_hlm")))
 
 
 def report_housing_quality_by_commune(spark: SparkSession, folder: str) -> DataFrame:
     """Mean housing-quality index per matched commune name. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.housing_quality_by_commune(_stored_profile(spark, folder)))
+    return _deliver(spark, rp.housing_quality_by_commune(_stored_profile(spark, folder, "nom_de_la_commune", "c_indice_qualite_logement")))
 
 
 def report_education_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per education level over customers' areas. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.education_totals(_stored_profile(spark, folder)))
+    return _deliver(spark, rp.education_totals(_stored_profile(spark, folder, "et_niv0", "et_niv1", "et_niv2")))
 
 
 def report_single_parent_by_commune(spark: SparkSession, folder: str) -> DataFrame:
     """Mean single-parent family rate per matched commune name. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.single_parent_by_commune(_stored_profile(spark, folder)))
+    return _deliver(spark, rp.single_parent_by_commune(_stored_profile(spark, folder, "nom_de_la_commune", "tx_fammono")))
 
 
 def report_couple_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the couple rates with and without children over customers' areas. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.couple_totals(_stored_profile(spark, folder)))
+    return _deliver(spark, rp.couple_totals(_stored_profile(spark, folder, "tx_coupsenf", "tx_coupaenf")))
 
 
 def report_income_quality_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Mean income-quality index per customer town. Writes the summary and its detail extract."""
-    return _deliver(spark, rp.income_quality_by_town(_stored_profile(spark, folder)))
+    return _deliver(spark, rp.income_quality_by_town(_stored_profile(spark, folder, "ville", "c_indice_qualite_rev")))
 
 
 def _report_bundle(spark: SparkSession, built: list[rp.Report], folder_name: str) -> DataFrame:
@@ -423,3 +429,42 @@ def area_reports(spark: SparkSession, folder: str) -> DataFrame:
     prof = _stored_profile(spark, folder)
     return _report_bundle(spark, [make(prof) for make in rp.AREA_REPORTS], "areas")
 
+
+
+# --- customer base ------------------------------------------------------------------------
+
+
+def first_name_sex_from_births(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's sex by the births of each sex under the first name; unisex and evenly split names stay open."""
+    births = T.read_table(spark, folder, T.BIRTHS_BY_SEX).groupBy(fold_first_name(F.col("prenom")).alias("name_key")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("sexe") == code, F.col("nombre"))), F.lit(0)).alias(sex) for sex, code in (("men", 1), ("women", 2))]
+    )
+    unisex = T.read_table(spark, folder, T.FIRST_NAMES).where(F.col("top_unisex") == 1).select(
+        fold_first_name(F.col("prenom")).alias("name_key"), F.lit(True).alias("unisex")
+    ).distinct()
+    customers = _customers(spark, folder).select("id", "prenom", "sexe", fold_first_name(F.col("prenom")).alias("name_key"))
+    known = lookup_join(lookup_join(customers, births, "name_key"), unisex, "name_key")
+    by_births = F.when(F.col("women") > F.col("men"), F.lit("F")).when(F.col("men") > F.col("women"), F.lit("M"))
+    return known.select(
+        "id", "prenom", "sexe",
+        F.when(F.col("sexe").isin("H", "F"), F.col("sexe")).when(F.col("unisex").isNull(), by_births).alias("e_sexe"),
+        F.when(F.col("women") + F.col("men") > 0, F.col("women") / (F.col("women") + F.col("men"))).alias("part_femmes"),
+    )
+
+
+def report_confidence_by_town(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per town and confidence label of their age estimate. Writes the summary and its detail extract."""
+    return _deliver(spark, rp.confidence_by_town(_stored_estimates(spark, folder, "ville", "indice_conf_age")))
+
+
+def area_penetration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers against residents in every area, areas without customers included."""
+    customers = geocoded(spark, folder, first_match=True).groupBy("codgeo").agg(F.count("*").alias("customers"))
+    areas = T.read_table(spark, folder, T.AREA_DEMOGRAPHICS).groupBy("codgeo").agg(
+        F.min_by((F.col("f") + F.col("m")).cast("double"), F.col("id")).alias("residents")
+    )
+    return areas.join(customers, "codgeo", "left").select(
+        "codgeo", "residents",
+        F.coalesce("customers", F.lit(0)).alias("customers"),
+        F.when(F.col("residents") != 0, 1000 * F.coalesce("customers", F.lit(0)) / F.col("residents")).alias("per_1000"),
+    )

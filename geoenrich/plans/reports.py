@@ -8,7 +8,7 @@ customer row counts once, so an area weighs as much as its customers.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -112,6 +112,12 @@ def mean_age_by_sex(est: DataFrame, report_year: int = DEFAULT_REPORT_YEAR, grou
                   summaries.group_mean(aged, group, "age", "age_moyen"), aged.select(group, "age"))
 
 
+def confidence_by_town(est: DataFrame) -> Report:
+    """Customers per town and confidence label; rows without a town are left out."""
+    summary = est.where(F.col("ville").isNotNull()).groupBy("ville", "indice_conf_age").agg(F.count("*").alias("customers"))
+    return Report("report_confidence_by_town", "Confiance Âge par Ville", "column", summary, est.select("ville", "indice_conf_age"))
+
+
 # --- area reports: input is the geocoded rows with the area profile -----------------------
 
 
@@ -176,14 +182,20 @@ def write_report(report: Report, folder: str, count: bool = True) -> int | None:
     if not count:
         return None
     spark = report.summary.sparkSession
-    return spark.read.options(**CSV_OPTIONS).csv(f"{folder}/{report.name}/summary").count()
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(f"{folder}/{report.name}/summary").count()
 
 
 def write_reports(reports: list[Report], folder: str, concurrent_jobs: int = 4) -> list[int]:
     """Write several reports, submitting up to ``concurrent_jobs`` Spark jobs at a time.
 
     Report jobs are small next to a cluster; running a few at once keeps the
-    executors busy. Returns the summary row counts in the order given.
+    executors busy. None is started after one has failed. Returns the summary row counts in the order given.
     """
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-        return list(pool.map(lambda r: write_report(r, folder), reports))
+        written = [pool.submit(write_report, r, folder) for r in reports]
+        finished = wait(written, return_when=FIRST_EXCEPTION).done
+        failed = next((f for f in finished if f.exception()), None)
+        if failed is not None:
+            pool.shutdown(cancel_futures=True)
+            failed.result()
+        return [f.result() for f in written]

@@ -8,13 +8,18 @@ OUTPUT_DIR_CONF = "spark.geoenrich.output.dir"
 BROADCAST_ROWS_CONF = "spark.geoenrich.broadcast.maxRows"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "geoenrich") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "geoenrich") -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    Master and shuffle partitions are those of the submitting command or cluster unless given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -8,9 +8,13 @@ commit protocol) and as CSV folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoenrich.session import output_root
 
+# Scans of at most this many splits (about 1 GB) may be shuffled to use all cores.
+SMALL_SPLITS = 8
+
 CATALOG_DATABASE_CONF = "spark.geoenrich.catalog.database"
 
 # Stored names of the input tables.
@@ -21,6 +25,7 @@ IRIS_AREAS = "ref_iris_geo2024"
 AREA_DEMOGRAPHICS = "tbrefgeo"
 FIRST_NAMES = "table_prenoms_table_prenoms"
 AREA_PROFILE = "maj_2014_references_maj_2014_references"
+BIRTHS_BY_SEX = "births_by_sex"
 LANDING_FILES = "landing_files"
 
 # CSV dialect shared by writers and readers: comma, double quotes doubled,
@@ -48,11 +53,12 @@ def spread(df: DataFrame, key: str = "id") -> DataFrame:
 
     A table stored as one small file with one row group is read by one task,
     and broadcast joins add no shuffle that would spread the rows. Such scans
-    are hash-partitioned on ``key``; a large table already has more splits
-    than cores and is returned unchanged, with no shuffle added.
+    are hash-partitioned on ``key``. A table of more than ``SMALL_SPLITS`` splits
+    is returned unchanged, however many cores there are: shuffling it would
+    cost more than idle cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= min(cores, SMALL_SPLITS + 1):
         return df
     return df.repartition(cores, key) if key in df.columns else df.repartition(cores)
 
@@ -104,8 +110,16 @@ def append_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of UTF-8 CSV files, each with the header line."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a folder of UTF-8 CSV files, each with the header line.
+
+    A NULL in a table of one column is written as a quoted empty field: readers skip blank lines.
+    """
+    options = dict(CSV_OPTIONS)
+    if len(df.columns) == 1:
+        name = df.columns[0]
+        df = df.select(F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("")).alias(name))
+        options["emptyValue"] = '""'
+    df.write.mode("overwrite").options(**options).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

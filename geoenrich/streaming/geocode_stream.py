@@ -28,7 +28,7 @@ def start_geocode_stream(
     sink: str,
     checkpoint: str,
     *,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ):
     """Start the streaming geocoder; returns the running ``StreamingQuery``.

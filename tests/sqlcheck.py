@@ -16,6 +16,7 @@ TABLE_NAMES = (
     "table_prenoms_table_prenoms",
     "maj_2014_references_maj_2014_references",
     "landing_files",
+    "births_by_sex",
 )
 
 
