@@ -33,7 +33,7 @@ from geoenrich.session import materialize
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
 
 
 class WordIds(dict):

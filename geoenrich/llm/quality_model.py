@@ -77,7 +77,7 @@ def train_gains(examples: Sequence[tuple[int, str, int]], dimensions: int = 8, e
         found = [feature_buckets(p) for p in _pieces(np.frombuffer(text.encode("utf-8", "replace"), np.uint8)) if len(p)]
         if found:
             ids, counts = np.unique(np.concatenate(found), return_counts=True)
-            documents.append((ids, (counts / counts.sum()).astype(np.float32), label))
+            documents.append((ids, np.minimum(counts, 65535).astype(np.uint16), label))
     ones = sum(label for *_, label in examples)
     bias = float(np.log((ones + 1) / (len(examples) - ones + 1)))
     vectors = random.uniform(-1 / dimensions, 1 / dimensions, (1 << BUCKET_BITS, dimensions)).astype(np.float32)
@@ -86,7 +86,8 @@ def train_gains(examples: Sequence[tuple[int, str, int]], dimensions: int = 8, e
     steps, step = max(1, epochs * len(documents)), 0
     for _ in range(epochs):
         for i in random.permutation(len(documents)):
-            ids, shares, label = documents[i]
+            ids, counts, label = documents[i]
+            shares = counts / np.float32(counts.sum())
             mean = shares @ vectors[ids]
             logits = mean @ output + offset
             wrong = np.exp(logits - logits.max())

@@ -33,18 +33,26 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(_WORD_BYTES).split()
 
 
-def telling_terms(examples: Sequence[Counter], toxic: np.ndarray, min_examples: int = 5, min_chi_square: float = 30.0) -> dict[bytes, float]:
-    """Terms that are clearly more frequent in toxic examples, with their inverse document frequency."""
+def telling_terms(
+    examples: Sequence[tuple[int, str, int]], min_examples: int = 5, min_chi_square: float = 30.0, min_lift: float = 3.0
+) -> dict[bytes, float]:
+    """Terms that go with the toxic label, with their inverse document frequency.
+
+    Among the examples with such a term, the toxic share is at least ``min_lift`` times that of all,
+    or midway from that of all to 1 where this is less, and no chance result by its chi-square.
+    """
     seen, seen_toxic = Counter(), Counter()
-    for words, label in zip(examples, toxic):
-        seen.update(words.keys())
+    for _, text, label in examples:
+        words = set(words_of(text))
+        seen.update(words)
         if label:
-            seen_toxic.update(words.keys())
-    n, n_toxic = len(examples), int(toxic.sum())
+            seen_toxic.update(words)
+    n, n_toxic = len(examples), sum(label for *_, label in examples)
+    least_share = min(min_lift * n_toxic, (n + n_toxic) / 2) / max(n, 1)
     terms = {}
     for word, a in seen_toxic.items():
         b = seen[word]
-        if b >= min_examples and a * n > b * n_toxic and n_toxic < n and b < n:
+        if b >= min_examples and a >= least_share * b and n_toxic < n and b < n:
             if n * (a * n - b * n_toxic) ** 2 / (b * (n - b) * n_toxic * (n - n_toxic)) >= min_chi_square:
                 terms[word] = float(np.log(n / b))
     return terms
@@ -54,11 +62,10 @@ class ExampleIndex:
     """Labelled examples, searchable by cosine."""
 
     def __init__(self, examples: Sequence[tuple[int, str, int]], neighbours: int = 25) -> None:
-        counted = [Counter(words_of(text)) for _, text, _ in examples]
         labels = np.array([label for *_, label in examples], np.int64)
         self.neighbours = neighbours
-        self.terms = telling_terms(counted, labels)
-        vectors = [self.vector(words) for words in counted]
+        self.terms = telling_terms(examples)
+        vectors = [self.vector(text) for _, text, _ in examples]
         without = np.array([not v for v in vectors], bool)
         self.score_without = float((labels[without].sum() + 0.5) / (without.sum() + 1))
         # Examples with the same strongest terms stand together, which makes block maxima tight.
@@ -77,8 +84,9 @@ class ExampleIndex:
         votes = np.array([self.vote(*self.search(vectors[i], skip=at)) for at, i in enumerate(order)])
         self.steps = _rising_means(votes, self.labels)
 
-    def vector(self, words: Counter) -> dict[bytes, float]:
-        weights = {w: (1 + np.log(n)) * self.terms[w] for w, n in words.items() if w in self.terms}
+    def vector(self, text: str) -> dict[bytes, float]:
+        words = Counter(w for w in words_of(text) if w in self.terms)
+        weights = {w: (1 + np.log(n)) * self.terms[w] for w, n in words.items()}
         length = np.sqrt(sum(x * x for x in weights.values()))
         return {w: float(x / length) for w, x in weights.items()}
 
@@ -113,7 +121,7 @@ class ExampleIndex:
 
     def score(self, text: str) -> tuple[float, list[dict]]:
         """Probability that ``text`` is toxic, and the three nearest examples."""
-        vector = self.vector(Counter(w for w in words_of(text) if w in self.terms))
+        vector = self.vector(text)
         if not vector:
             return self.score_without, []
         places, similarities = self.search(vector)
