@@ -69,15 +69,32 @@ def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
     yield data
 
 
+class _Examples:
+    """Features of the training texts in a few large arrays, whose memory goes back to the system after training."""
+
+    def __init__(self, block: int = 1 << 22) -> None:
+        self.block, self.room, self.found = block, 0, []
+
+    def add(self, ids: np.ndarray, counts: np.ndarray, label: int) -> None:
+        if self.room < len(ids):
+            self.room = max(self.block, len(ids))
+            self.ids, self.counts = np.empty(self.room, np.int32), np.empty(self.room, np.uint16)
+        at = slice(len(self.ids) - self.room, len(self.ids) - self.room + len(ids))
+        self.ids[at], self.counts[at] = ids, np.minimum(counts, 65535)
+        self.found.append((self.ids[at], self.counts[at], label))
+        self.room -= len(ids)
+
+
 def train_gains(examples: Sequence[tuple[int, str, int]], dimensions: int = 8, epochs: int = 6, rate: float = 0.5) -> tuple[np.ndarray, float]:
     """Learn from (id, text, 0 or 1); returns what each bucket adds to the log-odds of 1, and the log-odds of a text without features."""
     random = np.random.default_rng(7)
-    documents = []
+    examples_read = _Examples()
     for _, text, label in examples:
         found = [feature_buckets(p) for p in _pieces(np.frombuffer(text.encode("utf-8", "replace"), np.uint8)) if len(p)]
         if found:
             ids, counts = np.unique(np.concatenate(found), return_counts=True)
-            documents.append((ids, np.minimum(counts, 65535).astype(np.uint16), label))
+            examples_read.add(ids, counts, label)
+    documents = examples_read.found
     ones = sum(label for *_, label in examples)
     bias = float(np.log((ones + 1) / (len(examples) - ones + 1)))
     vectors = random.uniform(-1 / dimensions, 1 / dimensions, (1 << BUCKET_BITS, dimensions)).astype(np.float32)
