@@ -1,7 +1,10 @@
-"""What the text operators share: reading stored tables, the word rule and bounded training samples."""
+"""What the text operators share: reading stored tables, the word rule, training samples and thrifty reading in tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +41,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
         .collect()
     )
     return [tuple(r) for r in sorted(rows)[:limit]]
+
+
+def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches``, at most ``rows`` at a time.
+
+    Arrow keeps the memory of batches that are done. Python workers outlive their tasks, so it is
+    handed back here, or idle workers would hold it beside those that run.
+    """
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+        del batch
+        pa.default_memory_pool().release_unused()

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geoenrich.llm.common import read_table
+from geoenrich.llm.common import in_small_batches, read_table
 from geoenrich.session import materialize
 
 CAPACITY = 4096
@@ -76,7 +76,7 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str, capac
     part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank"]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-    for batch in batches:
+    for batch in in_small_batches(batches):
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             ids = token_ids(text.as_py(), words)
@@ -85,7 +85,7 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str, capac
                 length = len(own) // 4
                 rows.append((doc_id, piece, at // 4, length, zlib.crc32(own), part, seen[length]))
                 seen[length] += 1
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)], names=names)
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:

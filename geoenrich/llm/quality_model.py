@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm.common import id_remainder, labelled_sample, read_table
+from geoenrich.llm.common import id_remainder, in_small_batches, labelled_sample, read_table
 
 BUCKET_BITS = 18
 NGRAMS = (3, 4, 5)
@@ -133,12 +133,12 @@ def _scores(texts: pa.StringArray, gains: np.ndarray, offset: float) -> np.ndarr
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], gains: np.ndarray, offset: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         yield pa.record_batch([batch.column("doc_id"), pa.array(_scores(batch.column("text"), gains, offset))], names=["doc_id", "score"])
 
 
 def _good_batches(batches: Iterator[pa.RecordBatch], gains: np.ndarray, offset: float, threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         yield batch.filter(pa.array(_scores(batch.column("text"), gains, offset) >= threshold))
 
 

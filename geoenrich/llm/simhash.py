@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm.common import read_table
+from geoenrich.llm.common import in_small_batches, read_table
 from geoenrich.llm.components import connected_components
 from geoenrich.operators.joins import lookup_join
 from geoenrich.session import materialize
@@ -67,7 +67,7 @@ def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         hashes = [np.array(shingle_hashes(t.as_buffer().to_pybytes() if t.is_valid else b"", length), np.uint64) for t in batch.column("text")]
         sizes = np.array([len(h) for h in hashes], np.int64)
         prints = majority_bits(np.concatenate([np.zeros(0, np.uint64), *hashes]), sizes)

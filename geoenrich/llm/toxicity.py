@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm.common import id_remainder, labelled_sample, read_table
+from geoenrich.llm.common import id_remainder, in_small_batches, labelled_sample, read_table
 
 BLOCK = 64
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -144,7 +144,7 @@ def _rising_means(votes: np.ndarray, labels: np.ndarray) -> tuple[list[float], l
 
 def _score_batches(batches: Iterator[pa.RecordBatch], index: ExampleIndex) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
-    for batch in batches:
+    for batch in in_small_batches(batches):
         scored = [index.score(t.as_py()) for t in batch.column("text")]
         yield pa.record_batch(
             [batch.column("doc_id"), pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], kind)],
@@ -153,7 +153,7 @@ def _score_batches(batches: Iterator[pa.RecordBatch], index: ExampleIndex) -> It
 
 
 def _clean_batches(batches: Iterator[pa.RecordBatch], index: ExampleIndex, threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         yield batch.filter(pa.array([index.score(t.as_py() or "")[0] < threshold for t in batch.column("text")], pa.bool_()))
 
 
