@@ -135,7 +135,7 @@ SELECT c_qualite_iris, count(*) AS rows, count(*) / (SELECT CAST(count(*) AS DOU
 FROM geo GROUP BY c_qualite_iris ORDER BY c_qualite_iris"""
 
 GEOCODE_QUALITY_BY_DEPARTMENT_SQL = f"""WITH {_geo_ctes()}
-SELECT substr(lpad(CAST(cp AS VARCHAR), 5, '0'), 1, 2) AS departement, count(*) AS rows,
+SELECT regexp_extract(lpad(CAST(cp AS VARCHAR), 5, '0'), '^(9[78].|..)', 1) AS departement, count(*) AS rows,
   count(*) FILTER (WHERE c_qualite_iris = 1) AS area_matched,
   count(*) FILTER (WHERE c_qualite_iris = 2) AS commune_only,
   count(*) FILTER (WHERE c_qualite_iris = 8) AS unmatched,

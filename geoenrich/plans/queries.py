@@ -137,13 +137,14 @@ def geocode_match_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geocode_quality_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    """Per postcode département (first two digits of the 5-digit postcode): geocoded rows by match quality.
+    """Per postcode département (first two digits of the 5-digit postcode, three overseas): geocoded rows by match quality.
 
     Columns: departement (NULL for a missing postcode), rows, area_matched,
     commune_only, unmatched, and matched_share (rows with a commune over rows).
     """
     geo = geocoded(spark, folder)
-    dept = F.substring(F.lpad(F.col("cp").cast("string"), 5, "0"), 1, 2)
+    postcode = F.lpad(F.col("cp").cast("string"), 5, "0")
+    dept = F.regexp_extract(postcode, "^(9[78].|..)", 1)
     return (
         geo.groupBy(dept.alias("departement"))
         .agg(
