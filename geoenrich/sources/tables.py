@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.session import output_root
+from geoenrich.session import output_root, path_exists
 
 # Scans of at most this many splits (about 1 GB) may be shuffled to use all cores.
 SMALL_SPLITS = 8
@@ -44,8 +44,9 @@ CSV_OPTIONS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored input table."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One stored input table: ``<name>.parquet``, or ``<name>`` as the CSV loader writes it."""
+    path = f"{folder.rstrip('/')}/{name}"
+    return spark.read.parquet(path if path_exists(spark, path) else f"{path}.parquet")
 
 
 def spread(df: DataFrame, key: str = "id") -> DataFrame:
