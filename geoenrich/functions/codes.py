@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Match-quality flags of a geocoded row.
 QUALITY_AREA = 1
 QUALITY_COMMUNE = 2
+QUALITY_POSTCODE = 3
 QUALITY_NONE = 8
 
 

@@ -9,6 +9,8 @@ mean, turned into a birth year and labelled with a confidence level.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,21 +89,50 @@ def estimate_age_sex(
     first_name: str = "prenom",
     declared_sex: str | None = None,
     declared_age: str | None = None,
+    client_key: str = "id",
+    **options,
+) -> DataFrame:
+    """Estimate age, birth year and sex of each customer from the geocodes attached by ``client_key``.
+
+    See :func:`estimate_located` for the lookups and the other options.
+    """
+    check_columns(customers, first_name, declared_sex, declared_age)
+    return estimate_located(
+        attach_geocodes(customers, geocoded, client_key),
+        area_ages,
+        name_ages,
+        as_of_year=as_of_year,
+        first_name=first_name,
+        declared_sex=declared_sex,
+        declared_age=declared_age,
+        **options,
+    )
+
+
+def estimate_located(
+    located: DataFrame,
+    area_ages: DataFrame,
+    name_ages: DataFrame,
+    *,
+    as_of_year: int,
+    first_name: str = "prenom",
+    declared_sex: str | None = None,
+    declared_age: str | None = None,
     estimate_sex: bool = True,
     shrink_to: str | None = None,
-    client_key: str = "id",
     null_birth_year: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Estimate age, birth year and sex of each customer.
+    """Estimate age, birth year and sex of people whose rows hold their own geocodes.
 
     ``area_ages`` is ``(codgeo, e_age_geo)`` and ``name_ages`` is
     ``(prenom_key, e_age_prenom)``, both unique per key. ``shrink_to`` is
     ``"all"`` to pull ages halfway to the mean of all rows, or a column name to
     pull them to the mean of rows sharing its value (a NULL group loses its
     age); a column the table lacks counts as ``"all"``. A declared age column replaces the estimates for every row.
+    ``carry`` columns follow the result columns.
     """
-    check_columns(customers, first_name, declared_sex, declared_age)
-    df = attach_geocodes(customers, geocoded, client_key)
+    df = located
     sexe = F.col(declared_sex) if declared_sex is not None else F.lit("NA")
     df = df.withColumn("_sexe", sexe)
     e_sexe = people.sex_from_first_name(F.col("_sexe"), F.col(first_name)) if estimate_sex else F.lit(None).cast("string")
@@ -131,7 +162,7 @@ def estimate_age_sex(
         # instead of running the joins twice, with no column that the result doesn't need.
         if shrink_to != "all" and shrink_to not in df.columns:
             shrink_to = "all"
-        needed = {*RESULT_COLUMNS, "_sexe", first_name, shrink_to}
+        needed = {*RESULT_COLUMNS, "_sexe", first_name, shrink_to, *carry}
         df = materialize(df.select(*[c for c in df.columns if c in needed]))
     if shrink_to == "all":
         centre = df.agg(F.avg("e_age")).scalar()
@@ -147,7 +178,7 @@ def estimate_age_sex(
             "id": F.col("id").cast("string"),
         }
     )
-    return df.select(*[_result_column(df, c, first_name) for c in RESULT_COLUMNS])
+    return df.select(*[_result_column(df, c, first_name) for c in RESULT_COLUMNS], *carry)
 
 
 def _result_column(df: DataFrame, name: str, first_name: str):

@@ -87,6 +87,33 @@ def match_commune(customers: DataFrame, postcodes: DataFrame) -> DataFrame:
     return lookup_join(customers, postcodes, cond, "left").drop("_pc_code", "_pc_key")
 
 
+def place_by_postcode(matched: DataFrame, refcp: DataFrame) -> DataFrame:
+    """Give rows without a commune that of their postcode, where the postcode serves a single one.
+
+    Adds ``_by_postcode``, true for the rows placed this way. Code and name of the town are those of
+    the postcode's lowest-id row.
+    """
+    single = (
+        refcp.groupBy(F.col("code_postal").alias("_only_cp"))
+        .agg(
+            F.min_by("nom_de_la_commune", "id").alias("_only_name"),
+            F.min(codes.repair_insee(F.col("code_commune_insee"))).alias("_only_insee"),
+            F.max(codes.repair_insee(F.col("code_commune_insee"))).alias("_other_insee"),
+        )
+        .where(F.col("_only_insee") == F.col("_other_insee"))
+        .drop("_other_insee")
+    )
+    placed = lookup_join(matched, single, F.col("c_insee").isNull() & (F.col("cp") == F.col("_only_cp")), "left")
+    return placed.withColumns(
+        {
+            "_by_postcode": F.col("_only_cp").isNotNull(),
+            "code_postal": F.coalesce("code_postal", "_only_cp"),
+            "nom_de_la_commune": F.coalesce("nom_de_la_commune", "_only_name"),
+            "c_insee": F.coalesce("c_insee", "_only_insee"),
+        }
+    ).drop("_only_cp", "_only_name", "_only_insee")
+
+
 def match_iris(matched: DataFrame, areas: DataFrame) -> DataFrame:
     """Left join of commune-matched rows to prepared IRIS rows; adds the IRIS code."""
     cond = (F.col("c_insee") == F.col("_ir_commune")) & (F.col("_lieu_key") == F.col("_ir_key"))
@@ -156,6 +183,7 @@ def geocode(
     split_name: bool = False,
     name_column: str = "nom",
     first_match: bool = False,
+    postcode_fallback: bool = False,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Geocode a customer table.
@@ -164,6 +192,8 @@ def geocode(
     seven roles of :data:`DEFAULT_ROLES` are bound to same-named columns. With
     ``split_name`` every input column is kept (normalised names), ``prenom`` and
     ``nom`` come from splitting ``name_column`` and ``gender`` is appended.
+    ``postcode_fallback`` places rows whose town matches nothing by their postcode
+    where it serves a single commune, with match quality 3.
     ``carry`` lists extra input columns appended after the geocode columns.
     Output: the customer columns, then :data:`GEOCODE_COLUMNS`.
     """
@@ -173,8 +203,32 @@ def geocode(
         base = bind_roles(customers, roles if roles is not None else {r: r for r in DEFAULT_ROLES}, carry)
     out_columns = [c for c in base.columns if c not in carry] + list(GEOCODE_COLUMNS) + list(carry)
     keyed = with_place_keys(base)
-    joined = match_iris(match_commune(keyed, postcode_lookup(refcp, first_match)), iris_lookup(iris, first_match))
-    return derive_codes(joined).select(*out_columns)
+    matched = match_commune(keyed, postcode_lookup(refcp, first_match))
+    if postcode_fallback:
+        matched = place_by_postcode(matched, refcp)
+    derived = derive_codes(match_iris(matched, iris_lookup(iris, first_match)))
+    if postcode_fallback:
+        quality = F.when(F.col("_by_postcode"), F.lit(codes.QUALITY_POSTCODE)).otherwise(F.col("c_qualite_iris"))
+        derived = derived.withColumn("c_qualite_iris", quality.cast("int"))
+    return derived.select(*out_columns)
+
+
+def closest_towns(addresses: DataFrame, refcp: DataFrame) -> DataFrame:
+    """Add to each ``(cp, ville, ...)`` row the town name of its postcode that is spelt most alike.
+
+    ``distance`` counts the characters to insert, delete or replace between the folded names; of equally
+    close names the first in code point order is the ``suggestion``. Both are NULL without postcode, town
+    or a known postcode.
+    """
+    towns = refcp.select(F.col("code_postal").alias("_cp"), "nom_de_la_commune").distinct()
+    near = lookup_join(addresses, towns, F.col("ville").isNotNull() & (F.col("cp") == F.col("_cp")), "left")
+    distance = F.levenshtein(fold_place(F.col("ville"), ""), fold_place(F.col("nom_de_la_commune"), ""))
+    named = F.when(F.col("_cp").isNotNull(), F.struct(distance.alias("distance"), F.col("nom_de_la_commune").alias("suggestion")))
+    return (
+        near.groupBy(*addresses.columns)
+        .agg(F.min(named).alias("_best"))
+        .select(*addresses.columns, "_best.suggestion", "_best.distance")
+    )
 
 
 def match_commune_rows(customers: DataFrame, refcp: DataFrame) -> DataFrame:

@@ -424,3 +424,67 @@ AREA_PENETRATION_SQL = f"""WITH found AS (
 SELECT a.codgeo, a.residents::DOUBLE AS residents, coalesce(n, 0) AS customers,
        1000 * coalesce(n, 0) / nullif(a.residents::DOUBLE, 0) AS per_1000
 FROM areas a LEFT JOIN found ON found.codgeo = a.codgeo"""
+
+GEOCODE_POSTCODE_FALLBACK_SQL = f"""WITH {_geo_ctes()},
+single AS (
+  SELECT code_postal, arg_min(nom_de_la_commune, id) AS name, min({_repair('code_commune_insee')}) AS insee
+  FROM refcp GROUP BY 1 HAVING count(DISTINCT {_repair('code_commune_insee')}) = 1
+)
+SELECT {_GEO_OUT}, {_GEO_CODES}, id FROM geo LEFT JOIN (SELECT code_postal AS known FROM single) ON cp = known
+WHERE c_insee IS NOT NULL OR known IS NULL
+UNION ALL BY NAME
+SELECT {_GEO_OUT}, s.code_postal, s.name AS nom_de_la_commune, s.insee AS c_insee,
+  coalesce(right(ir.code_iris, 4), '0000') AS c_iris, 3 AS c_qualite_iris,
+  s.insee || coalesce(right(ir.code_iris, 4), '0000') AS codgeo, id
+FROM m1 JOIN single s ON cp = s.code_postal LEFT JOIN ir ON s.insee = ir.depcom AND m1.lk = ir.ik
+WHERE m1.c_insee IS NULL"""
+
+SUGGEST_TOWN_CORRECTIONS_SQL = f"""WITH open AS ({UNMATCHED_ADDRESS_SUMMARY_SQL}), near AS (
+  SELECT cp, ville, nom_de_la_commune AS suggestion,
+         levenshtein({_fold_place('ville', '')}, {_fold_place('nom_de_la_commune', '')})::INTEGER AS distance
+  FROM open JOIN refcp ON cp = code_postal WHERE ville IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cp, ville ORDER BY distance, suggestion) = 1
+)
+SELECT open.cp, open.ville, customers, suggestion, distance FROM open LEFT JOIN near USING (cp, ville)"""
+
+CURRENT_CUSTOMERS_SQL = f"""WITH person AS (
+  SELECT *, dense_rank() OVER (ORDER BY {_fold_first_name("trim(prenom, ' ')")}, {_fold_first_name("trim(nom, ' ')")}, id_client,
+      CASE WHEN id_client IS NULL THEN to_json({{'a': [sexe, civilite, prenom, nom, complement_nom, adresse, complement_adrs,
+        lieu_dit, num_voie::VARCHAR, bis_ter, type_voie_court, type_voie_long, lib_voie, cp::VARCHAR, ville, pays, email, tel,
+        age_declare::VARCHAR]}})::VARCHAR END) AS person
+  FROM true_table_entree
+), counts AS (
+  SELECT person, max(id) AS id, count(*) AS records, count(DISTINCT [adresse, cp::VARCHAR, ville]) AS addresses
+  FROM person GROUP BY 1
+)
+SELECT c.*, records, addresses FROM true_table_entree c JOIN counts USING (id)"""
+
+AGE_ESTIMATE_ACCURACY_SQL = f"""SELECT indice_conf_age, count(*) AS declared, count(e_age) AS estimated,
+  avg(e_age - age_declare) AS mean_error, avg(abs(e_age - age_declare)) AS mean_abs_error,
+  avg((abs(e_age - age_declare) <= 5)::INTEGER) AS within_5
+FROM ({ESTIMATE_AGE_SEX_SQL}) e JOIN true_table_entree c ON e.id = c.id::VARCHAR
+WHERE age_declare IS NOT NULL GROUP BY 1"""
+
+_NAMED_CONTACTS = f"""(
+  SELECT id, lieu_dit, cp, ville,
+    CASE WHEN top_tnp = 1 THEN t[1] ELSE civilite END AS civilite,
+    CASE WHEN top_tnp = 1 THEN t[2] ELSE prenom END AS prenom,
+    CASE WHEN top_tnp = 1 THEN t[3] ELSE nom END AS nom
+  FROM (SELECT *, regexp_extract_all(nom, '{_TOKEN}') AS t FROM contact_list)
+)"""
+
+ENRICH_CONTACTS_SQL = f"""WITH {_geo_ctes(_NAMED_CONTACTS, dedupe=True)},
+area AS ({AREA_MEAN_AGE_SQL}), names AS ({FIRST_NAME_MEAN_AGE_SQL}),
+aged AS (
+  SELECT geo.*, e_age_geo, e_age_prenom, coalesce((e_age_geo + e_age_prenom) / 2, e_age_geo, e_age_prenom) AS age
+  FROM geo LEFT JOIN area USING (codgeo) LEFT JOIN names ON {_fold_first_name('geo.prenom')} = prenom_key
+),
+shrunk AS (SELECT *, age - (age - (SELECT avg(age) FROM aged)) / 2 AS e_age FROM aged),
+income AS (SELECT codgeo, arg_min_null(rev, id) AS rev FROM maj_2014_references_maj_2014_references GROUP BY 1)
+SELECT id, civilite, prenom, nom, c_insee, c_iris, c_qualite_iris, codgeo,
+  CASE WHEN prenom = '' THEN NULL WHEN lower(right(prenom, 1)) = 'a' THEN 'F' WHEN prenom IS NOT NULL THEN 'M' END AS e_sexe,
+  e_age_geo, e_age_prenom, e_age, CASE WHEN e_age IS NULL THEN 3 ELSE 2 END AS e_top_age_ok,
+  CASE WHEN e_age IS NULL THEN 'Confiance -' WHEN abs(e_age_geo - e_age_prenom) < 5 THEN 'Confiance ++'
+       WHEN abs(e_age_geo - e_age_prenom) < 10 THEN 'Confiance +' ELSE 'Confiance' END AS indice_conf_age,
+  2023 - round_even(coalesce(e_age, 0), 0)::INTEGER AS e_annee_naissance, rev
+FROM shrunk LEFT JOIN income USING (codgeo)"""
