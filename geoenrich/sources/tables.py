@@ -82,6 +82,12 @@ def catalog_database(spark: SparkSession) -> str | None:
     return spark.conf.get(CATALOG_DATABASE_CONF, None) or None
 
 
+def stored_result(spark: SparkSession, name: str) -> DataFrame:
+    """The result table ``name`` that a job wrote last (see :func:`replace_table`)."""
+    database = catalog_database(spark)
+    return spark.table(f"`{database}`.`{name}`") if database else spark.read.parquet(table_path(spark, name))
+
+
 def _write(df: DataFrame, name: str, mode: str, path: str | None) -> DataFrame:
     spark = df.sparkSession
     database = catalog_database(spark) if path is None else None
