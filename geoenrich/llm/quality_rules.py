@@ -5,11 +5,16 @@ a language and all others. Both are compared with the corpus-wide histograms of
 Jensen-Shannon distance. A text is kept if for some language both distances are within bounds.
 Histograms of short texts say little, so those are judged by the counted rules alone.
 
-All measures of a text are computed in its own row; only the language histograms are aggregated.
+The fewer words a text has, the further its words lie from their language by chance alone. How far
+they may lie is therefore taken from the distances of the corpus's own texts, by language and length.
+
+All measures of a text are computed in its own row; only the language histograms and the spread of
+the distances are aggregated.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,17 +127,45 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x), F.lit(0.0)))
 
 
+def _length_class(n_words: str) -> Column:
+    """Texts of one class differ in length by less than a factor of two."""
+    return F.floor(F.log2(F.greatest(n_words, F.lit(1)))).cast("int")
+
+
+def word_bounds(distances: DataFrame, spreads: float = 3.0, min_distances: int = 20) -> dict[str, dict[int, float]]:
+    """How far texts of a language may lie from it, by length class, from ``lang``, ``length`` and ``distance`` of accepted texts.
+
+    The bound lies ``spreads`` times as far above the median as the nearest tenth lies below it. Only
+    the nearer half of the texts shapes it, so that junk among them doesn't widen it. Equal distances
+    count once, or many copies of a text would pass for the rule. Classes with under
+    ``min_distances`` distances are left out.
+    """
+    found = (
+        distances.select("lang", "length", "distance").distinct()
+        .groupBy("lang", "length")
+        .agg(F.percentile(F.round("distance", 3), F.array(F.lit(0.1), F.lit(0.5))).alias("at"), F.count("*").alias("n"))
+        .where(F.col("n") >= min_distances)
+    )
+    bounds: dict[str, dict[int, float]] = {}
+    for r in found.collect():
+        near, median = r["at"]
+        bounds.setdefault(r["lang"], {})[r["length"]] = median + spreads * (median - near)
+    return bounds
+
+
 def judge_quality(
     documents: DataFrame,
     common_words: Mapping[str, Sequence[str]] = COMMON_WORDS,
     min_words: int = 50,
     max_character_distance: float = 0.28,
-    max_word_distance: float = 0.32,
+    word_spreads: float = 3.0,
 ) -> DataFrame:
     """One row per document with its counts, ``base_failed``, ``kept`` and the least distances found.
 
     A text fails the counted rules with fewer than 20 words, or with over 30 % of its words in
-    repeated windows. Texts under ``min_words`` words skip the distances. The histograms of a
+    repeated windows. Texts under ``min_words`` words skip the distances. The bound of the word
+    distance is that of :func:`word_bounds` for the text's length, or for the next shorter length that
+    has one, and always less than the distance of a text without any common word. The histograms of a
     language come from all documents that name it in ``lang`` and pass the counted rules; with no
     such language the distances are null and don't reject. Null texts have no words and fail.
     Repeated rows each get their row.
@@ -155,21 +188,42 @@ def judge_quality(
         return _shares(F.concat(counts.cast("array<bigint>"), F.array(total - named)), total)
 
     n_characters = F.aggregate("characters", F.lit(0), lambda t, n: t + n)
-    far = {}
+    far, without = {}, {}
     for lang, r in references.items():
         in_words = [r[f"{lang}{i}"] for i in range(len(common_words[lang]))]
         in_characters = [r[f"c{i}"] for i in range(n_classes)]
         known_characters = F.array(*[F.lit(n / max(sum(in_characters), 1)) for n in in_characters])
-        known_words = F.array(*[F.lit(n / max(r["n_words"], 1)) for n in [*in_words, r["n_words"] - sum(in_words)]])
-        far[lang] = F.struct(
-            js_distance(_shares(F.col("characters"), n_characters), known_characters).alias("characters"),
-            js_distance(with_rest(F.col(f"common.{lang}"), F.col("n_words")), known_words).alias("words"),
+        rest = (r["n_words"] - sum(in_words)) / max(r["n_words"], 1)
+        known_words = F.array(*[F.lit(n / max(r["n_words"], 1)) for n in in_words], F.lit(rest))
+        # The distance of a text that has none of the common words, less what rounding may add.
+        without[lang] = math.sqrt((1 - rest + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest else 0)) / 2) - 1e-6
+        far[lang] = (
+            js_distance(_shares(F.col("characters"), n_characters), known_characters),
+            js_distance(with_rest(F.col(f"common.{lang}"), F.col("n_words")), known_words),
         )
+    measures = measures.withColumn("length", _length_class("n_words"))
+    bounds = {}
+    if far:
+        own = F.coalesce(*[F.when(F.col("lang") == lang, words) for lang, (_, words) in far.items()])
+        accepted = measures.where(~F.col("base_failed") & F.col("lang").isin(*far))
+        bounds = word_bounds(accepted.select("lang", "length", own.alias("distance")), word_spreads)
+
+    def bound_of(lang: str) -> Column:
+        """The bound for each row's length."""
+        bound = F.lit(without[lang])
+        for length, value in sorted(bounds.get(lang, {}).items()):
+            bound = F.when(F.col("length") >= length, F.lit(min(value, without[lang]))).otherwise(bound)
+        return bound
+
     # The nearest language is the one whose larger distance, each in parts of its bound, is least.
     nearest = F.lit(None).cast("struct<over:double,characters:double,words:double>")
     if far:
-        nearest = F.array_min(F.transform(F.array(*far.values()), lambda d: F.struct(
-            F.greatest(d["characters"] / max_character_distance, d["words"] / max_word_distance).alias("over"),
+        distances = [
+            F.struct(characters.alias("characters"), words.alias("words"), bound_of(lang).alias("bound"))
+            for lang, (characters, words) in far.items()
+        ]
+        nearest = F.array_min(F.transform(F.array(*distances), lambda d: F.struct(
+            F.greatest(d["characters"] / max_character_distance, d["words"] / d["bound"]).alias("over"),
             d["characters"].alias("characters"), d["words"].alias("words"))))
     return measures.withColumn("nearest", nearest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

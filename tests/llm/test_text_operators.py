@@ -91,6 +91,20 @@ def test_quality_counts_match_brute_force(spark, odd_documents):
     assert got == expected
 
 
+def test_word_lists_are_further_from_a_language_than_its_texts(spark):
+    rng = np.random.default_rng(5)
+
+    def text(n_words: int, common: float) -> str:
+        rare = ["".join(rng.choice(list("etaoinshrdlu"), 6)) for _ in range(n_words)]
+        return " ".join(rng.choice(quality_rules.COMMON_WORDS["en"]) if rng.random() < common else w for w in rare)
+
+    good = [(i, text(int(rng.integers(130, 250)), 0.35), "en") for i in range(60)]
+    lists = [(100 + i, text(200, 0.16).replace(" ", " | "), "en") for i in range(6)]
+    copies = [(200 + i, good[0][1], "en") for i in range(200)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(good + lists + copies, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in judged.where(~judged.kept).collect()} == {i for i, *_ in lists}
+
+
 def test_near_copies_match_brute_force(spark):
     random = np.random.default_rng(1)
     words = [f"w{i}" for i in range(300)]
