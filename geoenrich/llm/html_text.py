@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from geoenrich.llm.common import read_table
 
-# Comments, elements of raw text with all they hold, declarations, and tags. What never ends runs to the end of the page.
+# Comments, drawings that end in their own tag, elements of raw text with all they hold, declarations, and tags. What never ends runs to the end of the page.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|title|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/>]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*)>",

@@ -233,6 +233,11 @@ def test_main_text_of_pages(spark, data_root):
     assert {(r.page_id, r.text, r.n_chars) for r in html_text.extract_main_text(rows).collect()} == {(1, "", 0), (2, "", 0), (3, "cut off", 7), (None, "", 0)}
 
 
+def test_text_behind_an_icon_stays():
+    for icon in ("<svg class='i'/>", '<svg viewBox="0 0 1 1" data-to="a>b" />', "<svg><title>no</title><path d='M0'/></svg>"):
+        assert html_text.main_text(f"<article><p>before {icon}and behind</p><p>more text</p></article>", {}) == "before and behind\nmore text"
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = spark.createDataFrame([(3, "u\r\nv", "same"), (1, None, "same"), (2, "u", None), (5, "u", ""), (None, "u", "same"), (7, "u", "é")], "page_id long, url string, html string")
     target = f"file://{tmp_path}/archives"
