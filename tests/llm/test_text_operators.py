@@ -233,6 +233,18 @@ def test_main_text_of_pages(spark, data_root):
     assert {(r.page_id, r.text, r.n_chars) for r in html_text.extract_main_text(rows).collect()} == {(1, "", 0), (2, "", 0), (3, "cut off", 7), (None, "", 0)}
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "site has-sidebar", "post no-comments", "elementor-widget-theme-post-content"])
+@pytest.mark.parametrize("element", ["article", "section"])
+def test_wrappers_of_the_main_text_stay(name, element):
+    text = "<p>first part of the story with some words</p><div class='ad'>buy this</div><p>second part of the story</p>" + "<p>and so it goes on</p>" * 9
+    comments = "<div id='comments'><article><p>a reader was here</p></article></div>"
+    for page in (f"<div class='{name}'><{element}>{text}</{element}></div>", f"<main><div class='{name}'>{text}</div></main>"):
+        for rest in ("", comments, "<div>" + "<a>other</a>" * 3 + "</div>"):
+            got = html_text.main_text(f"<body><nav>menu</nav>{page}{rest}<footer>end</footer></body>", {}).split("\n")
+            assert {"first part of the story with some words", "second part of the story"} <= set(got)
+            assert "a reader was here" not in got and "menu" not in got
+
+
 def test_text_behind_an_icon_stays():
     for icon in ("<svg class='i'/>", '<svg viewBox="0 0 1 1" data-to="a>b" />', "<svg><title>no</title><path d='M0'/></svg>"):
         assert html_text.main_text(f"<article><p>before {icon}and behind</p><p>more text</p></article>", {}) == "before and behind\nmore text"
