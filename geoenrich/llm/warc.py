@@ -30,7 +30,6 @@ from geoenrich.session import checkpoint_root, materialize
 
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 CHUNK = 1 << 20
-MAX_HEADER = 1 << 16
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -106,9 +105,15 @@ def _parse(record: bytes) -> dict | str:
 
 def _plain_end(window: _Window) -> int | None:
     """Length of the uncompressed record at the window's start, or None without a readable header."""
-    while (at := window.data.find(b"\r\n\r\n", 0, MAX_HEADER)) < 0:
-        if len(window.data) >= MAX_HEADER or not window.more():
+    seen, next_record = 0, b"\n" + VERSION
+    while (at := window.data.find(b"\r\n\r\n", seen)) < 0:
+        if window.data.find(next_record, seen) >= 0:
             return None
+        seen = max(0, len(window.data) - len(next_record))
+        if not window.more():
+            return None
+    if window.data.find(next_record, 0, at) >= 0:
+        return None
     m = re.search(rb"(?i)\r\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r\n", window.data[: at + 2])
     return at + 8 + int(m[1]) if m else None
 

@@ -262,6 +262,13 @@ def test_archives_round_trip(spark, tmp_path):
     }
 
 
+def test_plain_records_may_have_long_headers():
+    record = zlib.decompress(warc.write_record("urn:a", "http://a.org/" + "x" * 3_000_000, "2024-01-01T00:00:00Z", b"page", warc.payload_digest(b"page"), None), 31)
+    cut = record[:100_000] + b"\r\n"  # damaged on purpose
+    found = list(warc.read_archive(io.BytesIO(record + cut + record)))
+    assert [r if isinstance(r, str) else r["payload"] for *_, r in found] == [b"page", "cut off", b"page"]
+
+
 @pytest.mark.parametrize("plain", [False, True])
 def test_damaged_archives_lose_only_the_damage(plain):
     records = [warc.write_record(f"r{i}", "u", "d", bytes([65 + i]) * 900 * i, warc.payload_digest(bytes([65 + i]) * 900 * i), None) for i in range(5)]
