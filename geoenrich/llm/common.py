@@ -26,7 +26,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     """At most ``limit`` labelled texts for training, as (id, text, label) on the driver.
 
     Rows are taken in the order of a hash of their id, so the sample is the same on every run and spread over the
-    corpus. Rows without a label are left out; a null text counts as empty.
+    corpus. Rows without a label are left out; a null text counts as empty. Of several texts with one id, only the
+    first in order is taken, so that no more than ``limit`` texts reach the driver.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
@@ -34,13 +35,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
         .orderBy(F.xxhash64("_sample_id"), "_sample_id", "_label")
         .limit(limit)
     )
-    rows = (
+    texts = (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
-        .join(F.broadcast(chosen), F.col("doc_id") == F.col("_sample_id"))
-        .select("_sample_id", "_text", "_label")
-        .collect()
+        .join(F.broadcast(chosen.select("_sample_id").distinct()), F.col("doc_id") == F.col("_sample_id"))
+        .groupBy("_sample_id")
+        .agg(F.min("_text").alias("_text"))
     )
-    return [tuple(r) for r in sorted(rows)[:limit]]
+    rows = texts.join(F.broadcast(chosen), "_sample_id").select("_sample_id", "_text", "_label").collect()
+    return [tuple(r) for r in sorted(rows)]
 
 
 def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

@@ -214,8 +214,11 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 2000) -> DataFrame:
     """
     marked = F.lower("html").rlike("<(" + "|".join(MAIN_ELEMENTS) + r")[\s>]")
     chosen = pages.where(marked).select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
-    sample = pages.where(marked).join(F.broadcast(chosen.distinct()), "page_id", "left_semi").select("html").collect()
-    weights = learn_weights(sorted(r["html"] for r in sample)[:sample_pages])
+    sample = (
+        pages.where(marked).join(F.broadcast(chosen.distinct()), "page_id", "left_semi")
+        .groupBy("page_id").agg(F.min("html").alias("html")).collect()
+    )
+    weights = learn_weights(sorted(r["html"] for r in sample))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     return rows.mapInArrow(partial(_text_batches, weights=weights), "page_id long, url string, text string, n_chars long")
 

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from geoenrich.llm import chat_format, decontaminate, html_text, packing, quality_model, quality_rules, simhash, toxicity, url_filter, warc
+from geoenrich.llm import chat_format, common, decontaminate, html_text, packing, quality_model, quality_rules, simhash, toxicity, url_filter, warc
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 SENTENCE = "the quick brown fox jumps over the lazy dog and runs far away from the old stone house by the river "
@@ -206,6 +206,12 @@ def test_held_out_accuracy(spark, data_root, module, score, label, most_wrong):
     assert len(held) > 500 and sum(r[0] != r[1] for r in held) <= most_wrong * len(held)
 
 
+def test_repeated_ids_take_one_place_in_the_sample(spark):
+    rows = spark.createDataFrame([(1, f"text {i}") for i in range(9)] + [(2, None)], "doc_id long, text string")
+    named = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    assert common.labelled_sample(rows, named, "toxic", 2) == [(1, "text 0", 0), (2, "", 1)]
+
+
 def test_search_finds_the_nearest_examples():
     random = np.random.default_rng(3)
     bad, plain = [f"bad{i}" for i in range(12)], [f"plain{i}" for i in range(40)]
