@@ -40,6 +40,7 @@ def telling_terms(
 
     Among the examples with such a term, the toxic share is at least ``min_lift`` times that of all,
     or midway from that of all to 1 where this is less, and no chance result by its chi-square.
+    With too few examples for any such term, all words count but those in every example.
     """
     seen, seen_toxic = Counter(), Counter()
     for _, text, label in examples:
@@ -55,7 +56,7 @@ def telling_terms(
         if b >= min_examples and a >= least_share * b and n_toxic < n and b < n:
             if n * (a * n - b * n_toxic) ** 2 / (b * (n - b) * n_toxic * (n - n_toxic)) >= min_chi_square:
                 terms[word] = float(np.log(n / b))
-    return terms
+    return terms or {word: float(np.log(n / b)) for word, b in seen.items() if b < n}
 
 
 class ExampleIndex:

@@ -206,6 +206,12 @@ def test_held_out_accuracy(spark, data_root, module, score, label, most_wrong):
     assert len(held) > 500 and sum(r[0] != r[1] for r in held) <= most_wrong * len(held)
 
 
+def test_few_toxic_examples_still_tell_texts_apart():
+    examples = [(i, f"{SENTENCE} number {i}", 0) for i in range(60)] + [(100 + i, f"you utter blockhead {i}", 1) for i in range(3)]
+    index = toxicity.ExampleIndex(examples)
+    assert index.score("what an utter blockhead")[0] > 0.7 > 0.3 > index.score("the old stone house by the river")[0]
+
+
 def test_repeated_ids_take_one_place_in_the_sample(spark):
     rows = spark.createDataFrame([(1, f"text {i}") for i in range(9)] + [(2, None)], "doc_id long, text string")
     named = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
