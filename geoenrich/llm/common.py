@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +47,25 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     return [tuple(r) for r in sorted(rows)]
 
 
-def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """All rows of ``batches``, at most ``rows`` at a time.
+def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000, text: str | None = None, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches``, at most ``rows`` at a time, with ``size`` bytes in the column ``text`` or a single row.
 
     Arrow keeps the memory of batches that are done. Python workers outlive their tasks, so it is
     handed back here, or idle workers would hold it beside those that run.
     """
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
+            part = batch.slice(first, rows)
+            if text is None:
+                yield part
+                continue
+            filled = np.cumsum(pc.fill_null(pc.binary_length(part.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            at = 0
+            while at < part.num_rows:
+                most = (filled[at - 1] if at else 0) + size
+                end = max(at + 1, int(np.searchsorted(filled, most, "right")))
+                yield part.slice(at, end - at)
+                at = end
+            del part
         del batch
         pa.default_memory_pool().release_unused()
