@@ -113,7 +113,10 @@ def word_place(language: bytes, word: bytes) -> int:
 
 
 def _suffix_batches(batches: Iterator[pa.RecordBatch], groups: PrefixGroups, depth: int) -> Iterator[pa.RecordBatch]:
-    """Every suffix of two words or more, cut to ``depth`` words, with how often it occurs in the batch."""
+    """Every suffix of two words or more, cut to ``depth`` words, with how often it occurs in the batch.
+
+    One row holds those of a group and language: the suffixes in order, a line each, and their counts as 32-bit numbers.
+    """
     for batch in in_small_batches(batches, text="text"):
         w = split_words(batch.column("text"), batch.column("lang"))
         if not len(w.word):
@@ -149,33 +152,71 @@ def _suffix_batches(batches: Iterator[pa.RecordBatch], groups: PrefixGroups, dep
             follows = column[at] > 0
             rest[follows] = rest[follows] * 31 + place[at[follows] + step] + 1
         group = groups.first[place[at]] + rest % groups.many[place[at]]
-        words = [w.vocabulary.take(pa.array(c[at] - 1, mask=c[at] == 0)).cast(pa.binary()) for c in columns]
+        order = np.lexsort((w.language[at], group))
+        begins = np.flatnonzero((np.diff(group[order], prepend=-1) != 0) | (np.diff(w.language[at][order], prepend=-1) != 0))
+        ends = np.append(begins, len(order))
+        words = [w.vocabulary.take(pa.array(c[at][order] - 1, mask=c[at][order] == 0)) for c in columns]
+        phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+        lines = pc.binary_join_element_wise(phrases, pa.scalar(b"", pa.large_binary()), pa.scalar(b"\n", pa.large_binary()))
+        line_ends = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset :][ends]
         yield pa.record_batch(
-            [pa.array(group), w.languages.take(pa.array(w.language[at])), *words, pa.array(counts)],
-            names=["group", "lang", *[f"w{i}" for i in range(depth)], "n"],
+            [pa.array(group[order][begins]), w.languages.take(pa.array(w.language[at][order][begins])), _cut(line_ends, lines.buffers()[2]),
+             _cut(4 * ends, pa.py_buffer(counts[order].astype("<u4")))],
+            names=["group", "lang", "suffixes", "counts"],
         )
 
 
-def _tree_totals(suffixes: pa.Table, depth: int, min_count: int, split_groups: int) -> pa.Table:
+def _cut(ends: np.ndarray, data: pa.Buffer) -> pa.Array:
+    """The binary values that lie one after the other in ``data``, the first from ``ends[0]`` on."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), data])
+
+
+def first_words(phrases: pa.Array, size: int) -> pa.Array:
+    """Each phrase up to its ``size``-th word; null if it has fewer."""
+    at = np.frombuffer(phrases.buffers()[1], np.int64)[phrases.offset : phrases.offset + len(phrases) + 1]
+    data = np.frombuffer(phrases.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
+    at = at - at[0]
+    blanks = np.concatenate([[0], np.cumsum(data == 32)])
+    before = blanks[at[:-1]]
+    kept = blanks[1:] - np.repeat(before, np.diff(at)) < size
+    long_enough = blanks[at[1:]] - before >= size - 1
+    offsets = np.concatenate([[0], np.cumsum(kept)])[at]
+    found = pa.Array.from_buffers(pa.large_binary(), len(phrases), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[kept])])
+    return pc.if_else(pa.array(long_enough), found, pa.scalar(None, pa.large_binary()))
+
+
+def _tree_totals(group: pa.Table, depth: int, min_count: int, split_groups: int) -> pa.Table:
     """Phrases of one group with the totals of the leaves below them.
 
     Phrases of a group that shares its first words with others get their share of the total, however small.
     """
-    whole = suffixes.column("group")[0].as_py() >= split_groups
-    levels = [f"w{i}" for i in range(depth)]
-    nodes = suffixes.select(["lang", *levels, "n"])
+    whole = group.column("group")[0].as_py() >= split_groups
+    text = b"".join(x.as_buffer() for x in group.column("suffixes"))
+    counts = np.frombuffer(b"".join(x.as_buffer() for x in group.column("counts")), "<u4").astype(np.int64)
+    data = np.frombuffer(text, np.uint8)
+    breaks = np.flatnonzero(data == 10)
+    offsets = np.concatenate([[0], breaks - np.arange(len(breaks))])
+    phrases = pa.Array.from_buffers(pa.large_binary(), len(breaks), [None, pa.py_buffer(offsets), pa.py_buffer(data[data != 10])])
+    per_row = pc.binary_length(group.column("counts")).to_numpy() // 4
+    languages = group.column("lang").combine_chunks().dictionary_encode()
+    language = languages.indices.take(pa.array(np.repeat(np.arange(len(group)), per_row)))
+    leaves = pa.table({"lang": language, "phrase": phrases, "n": counts}).group_by(["lang", "phrase"]).aggregate([("n", "sum")]).combine_chunks()
     found = []
     for size in range(depth, 1, -1):
-        nodes = nodes.group_by(["lang", *levels[:size]]).aggregate([("n", "sum")]).rename_columns(["lang", *levels[:size], "n"])
-        own = nodes.filter(pc.is_valid(nodes.column(levels[size - 1])))
+        below = pa.table({"lang": leaves.column("lang"), "phrase": first_words(leaves.column("phrase").chunk(0), size), "n": leaves.column("n_sum")})
+        own = below.filter(pc.is_valid(below.column("phrase"))).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
         if whole or size == depth:
-            own = own.filter(pc.greater_equal(own.column("n"), min_count))
-        phrase = pc.binary_join_element_wise(*[own.column(c) for c in levels[:size]], pa.scalar(b" ", pa.binary()))
-        found.append(pa.table({"lang": own.column("lang"), "phrase": phrase, "size": pa.array([size] * len(own), pa.int32()), "n": own.column("n")}))
+            own = own.filter(pc.greater_equal(own.column("n_sum"), min_count))
+        found.append(
+            pa.table({
+                "lang": languages.dictionary.take(own.column("lang")), "phrase": own.column("phrase").cast(pa.binary()),
+                "size": pa.array([size] * len(own), pa.int32()), "n": own.column("n_sum"),
+            })
+        )
     return pa.concat_tables(found)
 
 
-def phrase_counts(documents: DataFrame, max_words: int = 3, min_count: int = 10, group_budget: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(documents: DataFrame, max_words: int = 3, min_count: int = 10, group_budget: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """How often words and phrases occur, per language.
 
     The first table has every language's number of words (lang, n), the second all phrases of up to ``max_words`` words
@@ -190,9 +231,8 @@ def phrase_counts(documents: DataFrame, max_words: int = 3, min_count: int = 10,
     filled = frequent.groupBy(place.alias("place")).agg(F.sum("n").alias("n")).toArrow()
     groups = PrefixGroups.within(filled.column("place").to_numpy(), filled.column("n").to_numpy(), group_budget)
     split_groups = int(groups.many[groups.many > 1].sum())
-    levels = "".join(f", w{i} binary" for i in range(max_words))
     phrases = (
-        texts.mapInArrow(lambda b: _suffix_batches(b, groups, max_words), f"group long, lang string{levels}, n long")
+        texts.mapInArrow(lambda b: _suffix_batches(b, groups, max_words), "group long, lang string, suffixes binary, counts binary")
         .groupBy("group")
         .applyInArrow(lambda t: _tree_totals(t, max_words, min_count, split_groups), "lang string, phrase binary, size int, n long")
         .groupBy("lang", "phrase", "size")
@@ -248,7 +288,7 @@ def without_fragments(phrases: DataFrame, share: int = 50) -> DataFrame:
 
 
 def collocations(
-    documents: DataFrame, max_words: int = 3, min_count: int = 10, top: int = 2000, group_budget: int = 2_000_000
+    documents: DataFrame, max_words: int = 3, min_count: int = 10, top: int = 2000, group_budget: int = 1_000_000
 ) -> DataFrame:
     """The ``top`` phrases of each language by score: lang, rank, phrase, a, l, r, n and score.
 
