@@ -259,9 +259,15 @@ def score_phrases(counts: DataFrame) -> DataFrame:
         .select("lang", "phrase", "size", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
         .select("*", part(F.lit(1), F.col("k")).alias("_left"), part(F.col("k") + 1, F.col("size") - F.col("k")).alias("_right"))
     )
+    # Words are far fewer than phrases, so their counts are looked up on their own.
     for side, total in (("_left", "l"), ("_right", "r")):
-        known = counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(total))
-        cuts = lookup_join(cuts, known, ["lang", side], "inner")
+        known = counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(total), (F.col("size") == 1).alias("_word"))
+        single = ~F.contains(side, F.lit(" "))
+        found = [
+            lookup_join(cuts.where(own), known.where(theirs).drop("_word"), ["lang", side], "inner")
+            for own, theirs in ((single, F.col("_word")), (~single, ~F.col("_word")))
+        ]
+        cuts = found[0].unionByName(found[1])
     # Up to 38 digits: exact for counts of up to 10^15.
     a, l, r = (F.col(c).cast("decimal(19,0)") for c in ("a", "l", "r"))
     cuts = cuts.withColumns({"_top": (a * a * F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(38,0)"), "_under": (l * r).cast("decimal(38,0)")})
