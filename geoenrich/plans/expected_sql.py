@@ -414,7 +414,7 @@ FROM (SELECT *, {_fold_first_name('prenom')} AS name_key FROM true_table_entree)
 LEFT JOIN births b ON b.name_key = c.name_key LEFT JOIN unisex u ON u.name_key = c.name_key"""
 
 REPORT_CONFIDENCE_BY_TOWN_SQL = f"""SELECT ville, indice_conf_age, count(*) AS customers
-FROM ({ESTIMATE_AGE_SEX_SQL}) WHERE ville IS NOT NULL GROUP BY ALL"""
+FROM ({ESTIMATE_AGE_SEX_SQL}) WHERE ville IS NOT NULL GROUP BY ALL ORDER BY ville, indice_conf_age"""
 
 AREA_PENETRATION_SQL = f"""WITH found AS (
     SELECT codgeo, count(*) AS n FROM ({GEOCODE_CUSTOMERS_FIRST_MATCH_SQL}) GROUP BY 1

@@ -115,6 +115,7 @@ def mean_age_by_sex(est: DataFrame, report_year: int = DEFAULT_REPORT_YEAR, grou
 def confidence_by_town(est: DataFrame) -> Report:
     """Customers per town and confidence label; rows without a town are left out."""
     summary = est.where(F.col("ville").isNotNull()).groupBy("ville", "indice_conf_age").agg(F.count("*").alias("customers"))
+    summary = summary.orderBy("ville", "indice_conf_age")
     return Report("report_confidence_by_town", "Confiance Âge par Ville", "column", summary, est.select("ville", "indice_conf_age"))
 
 

@@ -1,12 +1,14 @@
 """Reading the stored input tables and writing enriched results.
 
 Inputs are Parquet tables named ``<folder>/<name>.parquet``. Results are
-written as Parquet tables (replaced whole on each run, through Spark's
-commit protocol) and as CSV folders.
+written as Parquet tables (replaced whole on each run, once the new rows
+are complete) and as CSV folders.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,27 @@ def stored_result(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(f"`{database}`.`{name}`") if database else spark.read.parquet(table_path(spark, name))
 
 
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the Parquet folder ``path``, which readers see whole: as it was, or as it is now.
+
+    The rows go to a new folder, which takes the place of the old one only when it is complete, so a stop while writing leaves
+    the earlier table as it was. An earlier table moves to ``_replaced`` beside it and stays there until you delete it.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    run = uuid.uuid4().hex
+    written = f"{parent}/_writing/{name}-{run}"
+    df.write.parquet(written)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path(path)):
+        fs.mkdirs(hadoop_path(f"{parent}/_replaced"))
+        if not fs.rename(hadoop_path(path), hadoop_path(f"{parent}/_replaced/{name}-{run}")):
+            raise OSError(f"{path} can't be moved; the new table is in {written}")
+    if not fs.rename(hadoop_path(written), hadoop_path(path)):
+        raise OSError(f"{path} can't be put in place; the new table is in {written}")
+
+
 def _write(df: DataFrame, name: str, mode: str, path: str | None) -> DataFrame:
     spark = df.sparkSession
     database = catalog_database(spark) if path is None else None
@@ -96,7 +119,10 @@ def _write(df: DataFrame, name: str, mode: str, path: str | None) -> DataFrame:
         df.write.mode(mode).format("parquet").saveAsTable(f"`{database}`.`{name}`")
         return spark.table(f"`{database}`.`{name}`")
     target = path or table_path(spark, name)
-    df.write.mode(mode).parquet(target)
+    if mode == "overwrite":
+        write_whole(df, target)
+    else:
+        df.write.mode(mode).parquet(target)
     stored = spark.read.parquet(target)
     stored.createOrReplaceTempView(name)
     return stored
