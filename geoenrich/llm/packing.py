@@ -13,6 +13,7 @@ longest pieces first.
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 import types
@@ -23,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,37 +38,74 @@ END_OF_DOCUMENT = 1
 MAX_CACHED_WORDS = 500_000
 
 
+# Text in which lower-casing and white space hold no surprises, so that it can be cut here instead of by the tokenizer.
+_PLAIN = regex.compile("[!-~\u00a1-\u012f\u0131-\u024f]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write the bytes that are no printable Latin-1 characters: as the characters from 256 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in printable)}
+
+
+def _split_pattern(tokenizer_file: str) -> regex.Pattern | None:
+    """The pattern that cuts lower-cased text into the runs that the tokenizer encodes one by one; None if it works otherwise."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        parts = json.load(file)
+    changes = [n["type"] for n in (parts.get("normalizer") or {}).get("normalizers", [])]
+    steps = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if changes == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in steps] == ["Split", "ByteLevel"] and parts["model"]["type"] == "BPE":
+        if steps[0]["invert"] and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]:
+            return regex.compile(steps[0]["pattern"]["Regex"])
+    return None
+
+
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers, found when first asked for.
 
-    The tokenizer never joins text across white space, so a document's ids are those of its words.
+    The tokenizer never joins text across white space, so a document's ids are those of its words, and a word's ids those of
+    its runs of letters, digits or signs. When ``most`` are held, they become the older half: what is still asked for moves
+    back, and the rest goes when the next half is full.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer_file: str, most: int = MAX_CACHED_WORDS) -> None:
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.runs = _split_pattern(tokenizer_file)
+        self.letters = _byte_letters()
+        self.most = most // 2
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalnum():
-            found = self[word[:-1]] + self[word[-1]]
-        else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        found = self.older.get(word)
+        if found is None:
+            found = self._ids(word)
         if len(word) <= 64:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
             self[word] = found
         return found
 
+    def _ids(self, word: str) -> bytes:
+        if self.runs is None or "<|" in word or not _PLAIN.fullmatch(word):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        runs = self.runs.findall(word.lower())
+        if runs != [word]:
+            return b"".join([self[run] for run in runs])
+        found = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        return b"".join([token.id.to_bytes(4, "little") for token in found])
+
 
 def _word_ids(tokenizer_file: str) -> WordIds:
     """The cache for one tokenizer, kept by the worker process from task to task."""
     kept = sys.modules.setdefault("_kept_token_ids", types.ModuleType("_kept_token_ids")).__dict__
     if tokenizer_file not in kept:
-        kept[tokenizer_file] = WordIds(Tokenizer.from_file(tokenizer_file))
+        kept[tokenizer_file] = WordIds(tokenizer_file)
     return kept[tokenizer_file]
 
 
 def token_ids(text: str, words: WordIds) -> bytes:
     """Ids of ``text`` and the end of the document."""
-    if len(words) > MAX_CACHED_WORDS:
-        words.clear()
     parts = text.replace("\n", " ").replace("\t", " ").split(" ")
     return b"".join(map(words.__getitem__, parts)) + END_OF_DOCUMENT.to_bytes(4, "little")
 
