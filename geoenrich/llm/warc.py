@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.llm.common import read_table
+from geoenrich.operators.joins import lookup_join
 from geoenrich.session import checkpoint_root, materialize
 
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
@@ -76,6 +78,20 @@ class _Window:
         del self.data[:n]
         self.start += n
 
+    def may_end_after(self, n: int) -> bool:
+        """Whether a record can end ``n`` bytes on. Looks there without reading what lies between, if the stream allows it."""
+        if n <= len(self.data) or not self.stream.seekable():
+            return True
+        here = self.stream.tell()
+        self.stream.seek(0, io.SEEK_END)
+        size = self.stream.tell()
+        tail = b""
+        if self.start + n <= size:
+            self.stream.seek(self.start + n - 4)
+            tail = self.stream.read(4)
+        self.stream.seek(here)
+        return tail == b"\r\n\r\n"
+
 
 def _parse(record: bytes) -> dict | str:
     """The record that fills ``record``, or what is wrong with it."""
@@ -121,13 +137,14 @@ def _plain_end(window: _Window) -> int | None:
 def read_archive(stream: BinaryIO) -> Iterator[tuple[int, int, dict | str]]:
     """Records of an archive, gzipped by record or plain, as (start, end, record); a text instead of a record tells why those bytes were left out.
 
-    Neighbouring bytes that had to be left out come as one gap.
+    Neighbouring bytes that had to be left out come as one gap. Records that were compressed together share the place of their
+    gzip member, also with a gap between them.
     """
     window, gap = _Window(stream), None
     while window.data or window.more():
         while len(window.data) < len(VERSION) and window.more():
             pass
-        record, length = "no record here", 0
+        record, length, several = "no record here", 0, []
         if window.data.startswith(GZIP):
             unpacker, text, fed = zlib.decompressobj(31), bytearray(), 0
             try:
@@ -137,18 +154,24 @@ def read_archive(stream: BinaryIO) -> Iterator[tuple[int, int, dict | str]]:
                     fed += len(part)
                 length = fed - len(unpacker.unused_data)
                 record = _parse(bytes(text)) if unpacker.eof else "cut off"
+                if isinstance(record, str) and unpacker.eof and b"\n" + VERSION in text:
+                    several = [r for *_, r in read_archive(io.BytesIO(text))]
             except zlib.error:
                 record = "damaged compression"
         elif window.data.startswith(VERSION):
             length = _plain_end(window) or 0
-            while len(window.data) < length and window.more():
-                pass
-            record = _parse(bytes(window.data[:length])) if 0 < length <= len(window.data) else "cut off"
-        if isinstance(record, dict):
+            if window.may_end_after(length):
+                while len(window.data) < length and window.more():
+                    pass
+                record = _parse(bytes(window.data[:length])) if 0 < length <= len(window.data) else "cut off"
+            else:
+                record = "wrong length"
+        if isinstance(record, dict) or any(isinstance(r, dict) for r in several):
             if gap:
                 yield gap[0], window.start, gap[1]
                 gap = None
-            yield window.start, window.start + length, record
+            for r in several or [record]:
+                yield window.start, window.start + length, r
             window.skip(length)
             continue
         # The next record may begin anywhere behind this start, even inside what the broken one claimed.
@@ -207,7 +230,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
     rows, held = [], 0
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            with store.open_input_stream(path, compression=None) as stream:
+            with store.open_input_file(path) as stream:
                 for start, end, record in read_archive(stream):
                     if isinstance(record, str):
                         rows.append((path, start, end, record, *[None] * 7))
@@ -247,8 +270,8 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumn("hash", F.sha1("payload"))
-    # Only hashes travel to find the repeated payloads; the pages themselves stay where they are read.
-    repeated = (
+    # Only hashes travel to find the repeated payloads. Unless these are very many, the pages themselves stay where they are read.
+    repeated = materialize(
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("hash").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
         .where(F.col("n") > 1).select("hash", "first")
@@ -256,7 +279,7 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     urn = partial(F.concat, F.lit("urn:page:"))
     whole = F.col("first").isNull() | F.col("first").eqNullSafe(F.col("page_id"))
     return write_archives(
-        rows.join(repeated, "hash", "left").select(
+        lookup_join(rows, repeated, "hash", "left").select(
             F.coalesce(urn(F.col("page_id").cast("string")), F.lit("urn:page:")).alias("record_id"),
             F.col("url").cast("string").alias("url"),
             "payload",
