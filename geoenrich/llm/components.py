@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 from geoenrich.session import materialize
 
 
+PARTS = 64
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` (node, to) with ``least``, the smallest ``to`` of the node.
+
+    Each part of a node's links finds its own smallest one first. Only these meet, and the answer goes back to the parts.
+    """
+    part = F.pmod(F.xxhash64("to"), F.lit(PARTS)).alias("part")
+    parts = links.groupBy("node", part).agg(F.min("to").alias("least"))
+    least = parts.groupBy("node").agg(F.min("least").alias("least"))
+    return links.select("node", "to", part).join(parts.select("node", "part").join(least, "node"), ["node", "part"]).drop("part")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for every linked node: the root is the smallest node of its component.
+    """``node`` and ``root`` for every linked node but the roots: a root is the smallest node of its component.
 
     ``links`` has two integer columns ``a`` and ``b``; order and repeats don't matter, links with a
     null or to itself say nothing. In each round every node hands its larger neighbours, then its
     smaller ones, to the smallest node it knows, until all point straight at their root. The number
     of rounds grows with the logarithm of the longest chain, and no node's neighbours are gathered
-    in one place. Each round is stored in the checkpoint folder.
+    in one place: the links of a node are spread over :data:`PARTS` parts. Each round is stored in the checkpoint folder.
     """
     links = (
         links.where(F.col("a") != F.col("b"))
@@ -25,19 +39,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, before = materialize(links), None
     while True:
         both = links.union(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
         larger = (
-            both.where(F.col("to") > F.col("node"))
-            .join(least, "node")
-            .select(F.col("to").alias("node"), F.col("least").alias("to"))
+            _with_least(both)
+            .where(F.col("to") > F.col("node"))
+            .select(F.col("to").alias("node"), F.least("least", "node").alias("to"))
             .distinct()
         )
-        least = larger.groupBy("node").agg(F.min("to").alias("least"))
-        smaller = larger.join(least, "node")
+        smaller = _with_least(larger)
         links = materialize(
             smaller.where(F.col("to") != F.col("least"))
             .select(F.col("to").alias("node"), F.col("least").alias("to"))
-            .union(least.select("node", "least"))
+            .union(smaller.select("node", "least"))
             .distinct()
         )
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()

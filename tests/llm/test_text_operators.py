@@ -291,3 +291,39 @@ def test_damaged_archives_lose_only_the_damage(plain):
     found = list(warc.read_archive(io.BytesIO(bytes(damaged[:-5]))))
     assert [(a, b) for a, b, r in found if isinstance(r, str)] == [(starts[2], starts[3]), (starts[4], len(damaged) - 5)]
     assert [r["fields"]["warc-record-id"] for *_, r in found if isinstance(r, dict)] == ["<r0>", "<r1>", "<r3>"]
+
+
+def test_archive_with_several_records_in_one_member():
+    records = [warc.write_record(f"urn:page:{i}", "x://y", "2020-01-01T00:00:00Z", b"text %d" % i, warc.payload_digest(b"text %d" % i), None) for i in range(4)]
+    plain = [zlib.decompress(r, 31) for r in records]
+    broken = plain[2].replace(b"text 2", b"text !")  # made up: a damaged payload
+    packed = io.BytesIO()
+    for part in (plain[0] + plain[1] + broken + plain[3], plain[1]):
+        packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+        packed.write(packer.compress(part) + packer.flush())
+    packed.seek(0)
+    found = [r["payload"] if isinstance(r, dict) else "gap" for *_, r in warc.read_archive(packed)]
+    assert found == [b"text 0", b"text 1", "gap", b"text 3", b"text 1"]
+
+
+def test_damaged_length_does_not_load_the_rest():
+    record = zlib.decompress(warc.write_record("urn:page:1", None, "2020-01-01T00:00:00Z", b"body", warc.payload_digest(b"body"), None), 31)
+    length = re.search(rb"\r\nContent-Length: (\d+)\r\n", record)[1]
+    for wrong in (b"9" * 15, str(30 * len(record)).encode()):
+        damaged = record.replace(b"Content-Length: " + length, b"Content-Length: " + wrong, 1)
+        filler = zlib.decompress(warc.write_record("urn:page:2", None, "2020-01-01T00:00:00Z", b"z" * 300_000, warc.payload_digest(b"z" * 300_000), None), 31)
+        before, held = warc._Window.more, []
+        try:
+            warc._Window.more = lambda window: (before(window), held.append(len(window.data)))[0]
+            found = [r for *_, r in warc.read_archive(io.BytesIO(damaged + filler * 20))]
+        finally:
+            warc._Window.more = before
+        assert [isinstance(r, dict) for r in found] == [False, *[True] * 20] and max(held) < 3 * warc.CHUNK
+
+
+def test_components_of_a_crowded_node(spark):
+    from geoenrich.llm.components import connected_components
+
+    star = [(5000, i) for i in range(10, 2000)] + [(i, i + 1) for i in range(3000, 3040)] + [(7, 7), (None, 3)]
+    got = {r.node: r.root for r in connected_components(spark.createDataFrame(star, "a long, b long")).collect()}
+    assert got == {**{i: 10 for i in [*range(11, 2000), 5000]}, **{i: 3000 for i in range(3001, 3041)}}
