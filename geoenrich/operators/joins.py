@@ -2,7 +2,7 @@
 
 Reference tables (postcodes, IRIS areas, demographics, first names, area
 profiles) are small, but their size is checked before they are broadcast:
-a bounded ``limit(n + 1).count()`` proves the bound at run time. Larger
+a bounded job counts at most n + 1 rows and their bytes. Larger
 lookups fall back to a shuffle join that adaptive execution can split.
 
 Customer-to-customer joins are written as an inner join plus an anti join, so
@@ -16,29 +16,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from geoenrich.session import broadcast_row_limit
+from geoenrich.session import broadcast_byte_limit, broadcast_row_limit
 
 
-# Size decisions already proven, by lookup plan, input files and row limit. A decision only
+# Size decisions already proven, by lookup plan, input files and limits. A decision only
 # picks the join strategy, never the rows, so it is safe to reuse within a process.
 _DECISIONS: dict[tuple, bool] = {}
+MOST_FILES = 64  # with more, finding out whether one changed costs more than it saves
 
 
-def _decision_key(df: DataFrame, limit: int) -> tuple | None:
+def _decision_key(df: DataFrame, *limits: int) -> tuple | None:
+    """What a decision depends on: the plan, and name, size and time of each file; None if that isn't known."""
     try:
-        return (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+        names = sorted(df.inputFiles())
+        if len(names) > MOST_FILES:
+            return None
+        context = df.sparkSession.sparkContext
+        files = []
+        for name in names:
+            path = context._jvm.org.apache.hadoop.fs.Path(name)
+            status = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
+            files.append((name, status.getLen(), status.getModificationTime()))
+        return (df.semanticHash(), tuple(files), limits)
     except Exception:
         return None
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: eight a column, and the length of texts and of nested values."""
+    size = F.lit(8 * len(df.columns))
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(value), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0))
+    return size.cast("long")
+
+
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (one bounded job, remembered per plan)."""
+    """True when ``df`` has at most ``max_rows`` rows and the session's limit of bytes (one bounded job, remembered per plan)."""
     limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
-    key = _decision_key(df, limit)
+    most_bytes = broadcast_byte_limit(df.sparkSession)
+    key = _decision_key(df, limit, most_bytes)
     if key is not None and key in _DECISIONS:
         return _DECISIONS[key]
-    fits = df.limit(limit + 1).count() <= limit
+    found = df.select(_row_bytes(df).alias("size")).limit(limit + 1).agg(F.count("*").alias("rows"), F.sum("size").alias("size")).first()
+    fits = found["rows"] <= limit and (found["size"] or 0) <= most_bytes
     if key is not None:
         _DECISIONS[key] = fits
     return fits
@@ -51,7 +77,7 @@ def lookup_join(
     how: str = "left",
     max_rows: int | None = None,
 ) -> DataFrame:
-    """Join a reference table, broadcasting it only when its row count is proven small."""
+    """Join a reference table, broadcasting it only when its size is proven small."""
     right = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
     return left.join(right, on, how)
 

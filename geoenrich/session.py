@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.geoenrich.output.dir"
 BROADCAST_ROWS_CONF = "spark.geoenrich.broadcast.maxRows"
+BROADCAST_BYTES_CONF = "spark.geoenrich.broadcast.maxBytes"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "geoenrich") -> SparkSession:
@@ -64,6 +65,11 @@ def broadcast_row_limit(spark: SparkSession, default: int = 500_000) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(default)))
 
 
+def broadcast_byte_limit(spark: SparkSession, default: int = 128 << 20) -> int:
+    """Largest lookup, in bytes, that joins may broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(default)))
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage, so later jobs reread it instead of recomputing.
 
