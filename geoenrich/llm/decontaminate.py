@@ -1,11 +1,10 @@
 """Benchmark decontamination: finding documents that hold a benchmark item, and taking them out.
 
-An item is compared with windows of a document that are as long as the item. A window similar enough
-must share a run of five words with it, so windows are laid only where a text has such a run, in line
-with the item. Each window gets a SimHash fingerprint, which is looked up in an index of the items'
-fingerprints: they are cut into one block more than bits may differ, so that any fingerprint within
-the radius shares a whole block and none is missed. The exact similarity of the shingles, each counted
-as often as it occurs, then decides.
+Documents are searched through windows as long as an item. A window similar enough to an item must share
+a run of five words with it, so windows are laid only where a text has a run from the benchmark. Each window gets a
+SimHash fingerprint, and an index of the items' fingerprints says which items of this length it may be: they are cut
+into one block more than bits may differ, so that any fingerprint within the radius shares a whole block
+and none is missed. The exact similarity of the shingles, each counted as often as it occurs, then decides.
 
 Words are runs of letters and digits in lower case. Equal texts are judged once. Everything runs as
 Spark expressions and joins; a join side is broadcast only after its rows have been counted.
@@ -81,12 +80,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
         .where(F.size("shingles") > 0)
         .select("item_id", F.col("shingles").alias("item"), fingerprint_bits(F.col("shingles")).alias("item_bits"))
     )
-    wanted = items.select("item_id", F.size("item").alias("length"), F.posexplode("item").alias("item_at", "shingle"))
+    sized = items.withColumn("length", F.size("item"))
+    wanted = sized.select("length", F.posexplode("item").alias("item_at", "shingle")).distinct()
     texts = documents.select("text", _text_key("text").alias("text_key"))
     runs = with_shingles(texts, "text").select("text_key", F.posexplode_outer("shingles").alias("at", "shingle"))
     windows = materialize(
         lookup_join(runs, wanted, "shingle", "inner")
-        .select("text_key", "item_id", "length", (F.col("at") - F.col("item_at")).alias("word"))
+        .select("text_key", "length", (F.col("at") - F.col("item_at")).alias("word"))
         .distinct()
     )
     # Only the texts that have a window are read again.
@@ -97,18 +97,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
         suspects.join(windows, "text_key")
         .withColumn("window", F.slice("shingles", F.greatest("word", F.lit(0)) + 1, F.col("length") + F.least("word", F.lit(0))))
         .withColumn("bits", fingerprint_bits(F.col("window")))
-        .select("text_key", "item_id", "word", "window", "bits", F.posexplode_outer(_blocks("bits", radius)).alias("block", "value"))
+        .select("text_key", "length", "word", "window", "bits", F.posexplode_outer(_blocks("bits", radius)).alias("block", "value"))
     )
-    index = items.select(
-        "item_id", "item", "item_bits", F.posexplode(_blocks("item_bits", radius)).alias("block", "value")
-    ).withColumn("item_blocks", _blocks("item_bits", radius))
+    index = sized.select("item_id", "length", "item_bits", F.posexplode(_blocks("item_bits", radius)).alias("block", "value"))
     # Of all blocks that a pair shares, only the first makes a row.
-    first_shared = F.array_position(F.zip_with(_blocks("bits", radius), "item_blocks", lambda a, b: a == b), True) - 1
+    first_shared = F.array_position(F.zip_with(_blocks("bits", radius), _blocks("item_bits", radius), lambda a, b: a == b), True) - 1
     differing = F.size(F.filter(F.zip_with("bits", "item_bits", lambda a, b: a != b), lambda x: x))
     shared = shared_weight(F.col("window"), F.col("item"))
+    found = lookup_join(laid, index, ["length", "block", "value"], "inner").where((differing <= radius) & (F.col("block") == first_shared))
     return (
-        lookup_join(laid, index, ["item_id", "block", "value"], "inner")
-        .where((F.col("block") == first_shared) & (differing <= radius))
+        lookup_join(found.drop("item_bits", "bits", "value"), items.select("item_id", "item"), "item_id", "inner")
         .withColumn("shared", shared)
         .withColumn("similarity", F.col("shared") / (F.size("window") + F.size("item") - F.col("shared")))
         .where(F.col("similarity") >= min_similarity)
