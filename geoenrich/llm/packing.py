@@ -35,7 +35,7 @@ from geoenrich.session import materialize
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 400_000
 
 
 # Text in which lower-casing and white space hold no surprises, so that it can be cut here instead of by the tokenizer.
@@ -48,13 +48,13 @@ def _byte_letters() -> dict[int, str]:
     return {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in printable)}
 
 
-def _split_pattern(tokenizer_file: str) -> regex.Pattern | None:
+def _split_pattern(tokenizer: Tokenizer) -> regex.Pattern | None:
     """The pattern that cuts lower-cased text into the runs that the tokenizer encodes one by one; None if it works otherwise."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        parts = json.load(file)
-    changes = [n["type"] for n in (parts.get("normalizer") or {}).get("normalizers", [])]
-    steps = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
-    if changes == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in steps] == ["Split", "ByteLevel"] and parts["model"]["type"] == "BPE":
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None or type(tokenizer.model).__name__ != "BPE":
+        return None
+    changes = [n["type"] for n in json.loads(tokenizer.normalizer.__getstate__()).get("normalizers", [])]
+    steps = json.loads(tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers", [])
+    if changes == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in steps] == ["Split", "ByteLevel"]:
         if steps[0]["invert"] and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]:
             return regex.compile(steps[0]["pattern"]["Regex"])
     return None
@@ -70,7 +70,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_file: str, most: int = MAX_CACHED_WORDS) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.runs = _split_pattern(tokenizer_file)
+        self.runs = _split_pattern(self.tokenizer)
         self.letters = _byte_letters()
         self.most = most // 2
         self.older: dict[str, bytes] = {}
