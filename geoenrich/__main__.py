@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from geoenrich.plans import customer_base, enrichment, loading, queries
+from geoenrich.plans import customer_base, enrichment, insight, loading, queries
 from geoenrich.session import OUTPUT_DIR_CONF, build_session
 from geoenrich.streaming import geocode_stream
 
@@ -21,12 +21,12 @@ from geoenrich.streaming import geocode_stream
 def jobs() -> dict:
     """Every named job, by name."""
     found = {}
-    for module in (queries, customer_base, loading, enrichment, geocode_stream):
+    for module in (queries, customer_base, insight, loading, enrichment, geocode_stream):
         for name in dir(module):
             fn = getattr(module, name)
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
                 if name not in ("geocoded", "estimates", "with_profile", "load_folder", "write_manifest", "run_enrichment",
-                                "start_geocode_stream", "geocoded_so_far"):
+                                "start_geocode_stream", "geocoded_so_far", "link_contacts", "means_by_evidence"):
                     found[name] = fn
     return found
 
