@@ -173,6 +173,8 @@ def _cut(ends: np.ndarray, data: pa.Buffer) -> pa.Array:
 
 def first_words(phrases: pa.Array, size: int) -> pa.Array:
     """Each phrase up to its ``size``-th word; null if it has fewer."""
+    if not len(phrases):
+        return phrases
     at = np.frombuffer(phrases.buffers()[1], np.int64)[phrases.offset : phrases.offset + len(phrases) + 1]
     data = np.frombuffer(phrases.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
     at = at - at[0]
@@ -203,10 +205,15 @@ def _tree_totals(group: pa.Table, depth: int, min_count: int, split_groups: int)
     leaves = pa.table({"lang": language, "phrase": phrases, "n": counts}).group_by(["lang", "phrase"]).aggregate([("n", "sum")]).combine_chunks()
     found = []
     for size in range(depth, 1, -1):
-        below = pa.table({"lang": leaves.column("lang"), "phrase": first_words(leaves.column("phrase").chunk(0), size), "n": leaves.column("n_sum")})
-        own = below.filter(pc.is_valid(below.column("phrase"))).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
-        if whole or size == depth:
-            own = own.filter(pc.greater_equal(own.column("n_sum"), min_count))
+        # The longest phrases are leaves themselves, so only the frequent ones are looked at.
+        nodes = leaves.filter(pc.greater_equal(leaves.column("n_sum"), min_count)).combine_chunks() if size == depth else leaves
+        texts = nodes.column("phrase").chunk(0) if len(nodes) else pa.array([], pa.large_binary())
+        own = pa.table({"lang": nodes.column("lang"), "phrase": first_words(texts, size), "n_sum": nodes.column("n_sum")})
+        own = own.filter(pc.is_valid(own.column("phrase")))
+        if size < depth:
+            own = own.rename_columns(["lang", "phrase", "n"]).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+            if whole:
+                own = own.filter(pc.greater_equal(own.column("n_sum"), min_count))
         found.append(
             pa.table({
                 "lang": languages.dictionary.take(own.column("lang")), "phrase": own.column("phrase").cast(pa.binary()),
