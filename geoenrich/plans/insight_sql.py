@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from geoenrich.operators.profile import CATEGORY_MEASURES
 from geoenrich.plans.expected_sql import (
+    AREA_PENETRATION_SQL,
     ESTIMATE_AGE_SEX_SQL,
     GEOCODE_CUSTOMERS_FIRST_MATCH_SQL,
     UNMATCHED_ADDRESS_SUMMARY_SQL,
@@ -80,3 +81,20 @@ AUDIT_REFERENCE_TABLES_SQL = "\nUNION ALL\n".join(
         _audited("maj_2014_references_maj_2014_references", "codgeo", f"codgeo NOT IN ({_REACHABLE})"),
     )
 )
+
+_SIMILAR_BY = ("rev", "tx_seul", "tx_fammono", "tx_coupaenf", "c_indice_qualite_formation", "c_indice_qualite_logement")
+
+FIND_PROSPECT_AREAS_SQL = f"""WITH profile AS (
+  SELECT * FROM maj_2014_references_maj_2014_references QUALIFY row_number() OVER (PARTITION BY codgeo ORDER BY id) = 1
+), areas AS (
+  SELECT a.*, {', '.join(f"p.{m}::DOUBLE AS {m}" for m in _SIMILAR_BY)} FROM ({AREA_PENETRATION_SQL}) a JOIN profile p ON p.codgeo = a.codgeo
+  WHERE per_1000 IS NOT NULL AND {' AND '.join(f"p.{m} IS NOT NULL" for m in _SIMILAR_BY)}
+), scaled AS (
+  SELECT codgeo, per_1000, {', '.join(f"CASE WHEN max({m}) OVER () > min({m}) OVER () THEN ({m} - avg({m}) OVER ()) / stddev_pop({m}) OVER () ELSE 0 END AS {m}" for m in _SIMILAR_BY)}
+  FROM areas
+), peers AS (
+  SELECT a.codgeo, b.per_1000 FROM scaled a JOIN scaled b ON a.codgeo <> b.codgeo
+  QUALIFY row_number() OVER (PARTITION BY a.codgeo ORDER BY {' + '.join(f"(a.{m} - b.{m}) ** 2" for m in _SIMILAR_BY)}, b.codgeo) <= 20
+), usual AS (SELECT codgeo, avg(per_1000) AS rate FROM peers GROUP BY 1)
+SELECT a.codgeo, residents, customers, rate * residents / 1000 AS attendu, rate * residents / 1000 - customers AS manque
+FROM areas a LEFT JOIN usual u ON u.codgeo = a.codgeo"""

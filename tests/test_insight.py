@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoenrich.functions import people
-from geoenrich.operators import overlaps, spelling, weighting
+from geoenrich.operators import neighbours, overlaps, spelling, weighting
 from geoenrich.operators.age_distribution import BAND_AGES
+from geoenrich.plans import customer_base as B
 from geoenrich.plans import insight as I
 from geoenrich.plans import insight_sql as X
 from geoenrich.plans import queries as Q
@@ -21,6 +22,7 @@ CASES = [
     (I.complete_area_profile, X.COMPLETE_AREA_PROFILE_SQL),
     (I.town_mean_age_by_evidence, X.TOWN_MEAN_AGE_BY_EVIDENCE_SQL),
     (I.audit_reference_tables, X.AUDIT_REFERENCE_TABLES_SQL),
+    (B.find_prospect_areas, X.FIND_PROSPECT_AREAS_SQL),
 ]
 
 
@@ -165,3 +167,21 @@ def test_matching_columns_of_the_stored_tables(spark, data_root):
         one, two = ({v.removesuffix(".0") for v in s} for s in (one, two))
         exact = len(one & two) / len(one | two)
         assert exact < 0.5 or got[table_a, a, table_b, b] == pytest.approx(exact, abs=0.05)
+
+
+@pytest.mark.parametrize("size", [0, 1, 4, 300])
+def test_nearest_rows_match_all_pairs(spark, size):
+    """Over many small blocks, with repeated measures, a measure that never varies and fewer rows than wanted."""
+    values = np.random.default_rng(size).integers(0, 6, (size, 2)).astype(float)
+    rows = [(f"k{i:03d}", float(a), float(b), 1.0) for i, (a, b) in enumerate(values)]
+    df = spark.createDataFrame(rows, "name string, a double, b double, c double")
+    got = {}
+    for r in neighbours.nearest_rows(df, "name", ["a", "b", "c"], 5, block_rows=40).orderBy("key", "distance", "peer").collect():
+        got.setdefault(r["key"], []).append(round(r["distance"], 9))
+    spread = values.std(axis=0) if size > 1 else np.ones(2)
+    scaled = values / np.where(spread > 0, spread, 1)
+    expected = {}
+    for i in range(size if size > 1 else 0):
+        far = np.sqrt(((scaled - scaled[i]) ** 2).sum(axis=1))
+        expected[f"k{i:03d}"] = sorted(round(float(x), 9) for j, x in enumerate(far) if j != i)[:5]
+    assert got == expected
