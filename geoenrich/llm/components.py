@@ -11,15 +11,16 @@ from geoenrich.session import materialize
 PARTS = 64
 
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """``links`` (node, to) with ``least``, the smallest ``to`` of the node.
+def with_least(rows: DataFrame, group: str, value: str, spread_by: str) -> DataFrame:
+    """``rows`` with ``least``, the smallest ``value`` of their ``group``, which must not be null.
 
-    Each part of a node's links finds its own smallest one first. Only these meet, and the answer goes back to the parts.
+    A group of any size is spread over :data:`PARTS` parts by the column ``spread_by``. Each part finds its own
+    smallest value first. Only these meet, and the answer goes back to the parts.
     """
-    part = F.pmod(F.xxhash64("to"), F.lit(PARTS)).alias("part")
-    parts = links.groupBy("node", part).agg(F.min("to").alias("least"))
-    least = parts.groupBy("node").agg(F.min("least").alias("least"))
-    return links.select("node", "to", part).join(parts.select("node", "part").join(least, "node"), ["node", "part"]).drop("part")
+    part = F.pmod(F.xxhash64(spread_by), F.lit(PARTS)).alias("part")
+    parts = rows.groupBy(group, part).agg(F.min(value).alias("least"))
+    least = parts.groupBy(group).agg(F.min("least").alias("least"))
+    return rows.select("*", part).join(parts.select(group, "part").join(least, group), [group, "part"]).drop("part")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,12 +41,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
         larger = (
-            _with_least(both)
+            with_least(both, "node", "to", "to")
             .where(F.col("to") > F.col("node"))
             .select(F.col("to").alias("node"), F.least("least", "node").alias("to"))
             .distinct()
         )
-        smaller = _with_least(larger)
+        smaller = with_least(larger, "node", "to", "to")
         links = materialize(
             smaller.where(F.col("to") != F.col("least"))
             .select(F.col("to").alias("node"), F.col("least").alias("to"))

@@ -5,7 +5,8 @@ into three blocks; if two differ in at most five bits, one block differs in at m
 of a block are the words of a covering code: fifteen of its bits follow the Hamming code, which has a
 codeword within one bit of anything, and its other bits are kept as they are. Each fingerprint is at
 home at its nearest anchor and is copied to every anchor within the covering radius plus one, so it
-reaches the home of all it may be linked to. Only the members of one anchor are compared.
+reaches the home of all it may be linked to. Only the members of one anchor are compared. An anchor
+with very many members is dealt into parts, and every two parts are compared in a task of their own.
 
 Equal fingerprints count once. What leaves an anchor is a link from each member to the smallest one
 of its local group, never all pairs.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.llm.common import in_small_batches, read_table
-from geoenrich.llm.components import connected_components
+from geoenrich.llm.components import connected_components, with_least
 from geoenrich.operators.joins import lookup_join
 from geoenrich.session import materialize
 
@@ -129,7 +130,7 @@ def _spread_least(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _grouped(prints: np.ndarray, max_bits: int) -> np.ndarray:
-    """Root (smallest value of its group) of each of one anchor's many distinct fingerprints."""
+    """Root (smallest value of its group) of each of many distinct fingerprints that meet in one place."""
     roots, waiting = {}, np.unique(prints)
     while len(waiting):
         root, todo, waiting = waiting[0], [waiting[0]], waiting[1:]
@@ -144,11 +145,11 @@ def _grouped(prints: np.ndarray, max_bits: int) -> np.ndarray:
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch], max_bits: int, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Links within each anchor; rows come sorted by anchor, those at home first. ``most``: pairs held at once."""
+    """Links within each meeting place; rows come sorted by place, those at home first. ``most``: pairs held at once."""
 
-    def linked(anchors: np.ndarray, visiting: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
-        begins = np.flatnonzero(np.diff(anchors, prepend=-1))
-        sizes = np.diff(begins, append=len(anchors))
+    def linked(places: np.ndarray, visiting: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
+        begins = np.flatnonzero(np.diff(places, prepend=~places[0]))
+        sizes = np.diff(begins, append=len(places))
         homes = np.add.reduceat((~visiting).astype(np.int64), begins)
         pairs, i = homes * sizes, 0
         while i < len(begins):
@@ -174,7 +175,7 @@ def _link_batches(batches: Iterator[pa.RecordBatch], max_bits: int, most: int =
         new = (batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False), batch.column(2).to_numpy().view(np.uint64))
         if not len(new[0]):
             continue
-        last = int(np.searchsorted(new[0], new[0][-1]))  # the last anchor may go on in the next batch
+        last = int(np.searchsorted(new[0], new[0][-1]))  # the last place may go on in the next batch
         if last or (held and held[-1][0][-1] != new[0][0]):
             yield from linked(*(np.concatenate(c) for c in zip(*held, tuple(c[:last] for c in new))))
             held = [tuple(c[last:] for c in new)]
@@ -184,15 +185,37 @@ def _link_batches(batches: Iterator[pa.RecordBatch], max_bits: int, most: int =
         yield from linked(*(np.concatenate(c) for c in zip(*held)))
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Links (``a``, ``b``) that connect all of the distinct ``fingerprint`` values within ``max_bits`` of each other."""
+def _with_places(members: DataFrame, crowd: int) -> DataFrame:
+    """Add ``place``, where members of one anchor are compared; members of a crowded anchor come to several.
+
+    More than ``crowd`` members are dealt into parts of about that size. Every two parts have a place, so any two
+    members meet. Should two places get the same number, their members are merely compared as well.
+    """
+    crowded = materialize(
+        members.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor", F.ceil(F.col("count") / crowd).alias("parts"))
+    )
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = lookup_join(members, crowded, "anchor").select(
+        "*", F.pmod(F.xxhash64("fingerprint"), parts).alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other")
+    )
+    place = F.when(F.col("parts").isNull(), F.col("anchor").cast("long")).otherwise(
+        F.xxhash64("anchor", F.least("part", "other"), F.greatest("part", "other"))
+    )
+    return dealt.select(place.alias("place"), "visiting", "fingerprint")
+
+
+def fingerprint_links(distinct: DataFrame, max_bits: int = 4, crowd: int = 1 << 14) -> DataFrame:
+    """Links (``a``, ``b``) that connect all of the distinct ``fingerprint`` values within ``max_bits`` of each other.
+
+    A task compares at most about twice ``crowd`` fingerprints of one anchor at a time.
+    """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
+    members = distinct.select("fingerprint").mapInArrow(_anchor_batches, "anchor int, visiting boolean, fingerprint long")
     return (
-        distinct.select("fingerprint")
-        .mapInArrow(_anchor_batches, "anchor int, visiting boolean, fingerprint long")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor", "visiting")
+        _with_places(members, crowd)
+        .repartition("place")
+        .sortWithinPartitions("place", "visiting")
         .mapInArrow(partial(_link_batches, max_bits=max_bits), "a long, b long")
     )
 
@@ -210,8 +233,7 @@ def near_copies(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     grouped = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
-    least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "root").select("fingerprint", "component_id")
+    named = with_least(grouped, "root", "first_id", "fingerprint").select("fingerprint", F.col("least").alias("component_id"))
     return printed.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -15,6 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from geoenrich.llm import chat_format, common, decontaminate, html_text, packing, quality_model, quality_rules, simhash, toxicity, url_filter, warc
+from geoenrich.llm.components import connected_components
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 SENTENCE = "the quick brown fox jumps over the lazy dog and runs far away from the old stone house by the river "
@@ -140,6 +141,18 @@ def test_crowded_anchor_gives_the_same_groups():
     assert (prints[index] == roots).all()
 
 
+def test_anchors_dealt_into_parts_give_the_same_groups(spark):
+    """Fingerprints that crowd around a few anchors, as those of one large family of near copies do."""
+    random = np.random.default_rng(3)
+    centres = random.integers(0, 1 << 63, 3, np.int64)
+    flips = np.bitwise_or.reduce(np.int64(1) << random.integers(0, 63, (400, 3)), axis=1)
+    prints = spark.createDataFrame([(int(x),) for x in np.unique(centres[np.arange(400) % 3] ^ flips)], "fingerprint long").cache()
+    groups = [
+        {(r.node, r.root) for r in connected_components(simhash.fingerprint_links(prints, 4, crowd)).collect()} for crowd in (10, 1 << 14)
+    ]
+    assert groups[0] == groups[1] and len(groups[0]) > 100
+
+
 def test_one_of_each_group_stays(spark, odd_documents):
     kept = simhash.keep_one_of_each_group(odd_documents)
     assert kept.columns == odd_documents.columns
