@@ -230,8 +230,10 @@ def near_copies(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     printed = materialize(fingerprints(documents, shingle_words))
     classes = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(classes, max_bits))
-    grouped = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    grouped = materialize(
+        classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
+            "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+        )
     )
     named = with_least(grouped, "root", "first_id", "fingerprint").select("fingerprint", F.col("least").alias("component_id"))
     return printed.join(named, "fingerprint").select(
