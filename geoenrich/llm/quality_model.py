@@ -76,11 +76,14 @@ class _Examples:
         self.block, self.room, self.found = block, 0, []
 
     def add(self, ids: np.ndarray, counts: np.ndarray, label: int) -> None:
+        if counts.max() > 65535:  # rare enough to have room of its own
+            self.found.append((ids.astype(np.int32), counts.astype(np.float32), label))
+            return
         if self.room < len(ids):
             self.room = max(self.block, len(ids))
             self.ids, self.counts = np.empty(self.room, np.int32), np.empty(self.room, np.uint16)
         at = slice(len(self.ids) - self.room, len(self.ids) - self.room + len(ids))
-        self.ids[at], self.counts[at] = ids, np.minimum(counts, 65535)
+        self.ids[at], self.counts[at] = ids, counts
         self.found.append((self.ids[at], self.counts[at], label))
         self.room -= len(ids)
 

@@ -106,6 +106,13 @@ def test_word_lists_are_further_from_a_language_than_its_texts(spark):
     assert {r.doc_id for r in judged.where(~judged.kept).collect()} == {i for i, *_ in lists}
 
 
+def test_training_counts_every_repeat_of_a_feature():
+    examples = quality_model._Examples(block=4)
+    for counts in ([3, 65535], [1, 70000], [2, 2]):
+        examples.add(np.array([5, 9]), np.array(counts), 1)
+    assert [(ids.tolist(), counts.tolist()) for ids, counts, _ in examples.found] == [([5, 9], [3, 65535]), ([5, 9], [1, 70000]), ([5, 9], [2, 2])]
+
+
 def test_near_copies_match_brute_force(spark):
     random = np.random.default_rng(1)
     words = [f"w{i}" for i in range(300)]
