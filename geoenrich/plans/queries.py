@@ -63,9 +63,10 @@ def with_profile(spark: SparkSession, folder: str, geo: DataFrame | None = None,
 
 
 def _write_enriched(df: DataFrame, name: str) -> DataFrame:
-    stored = T.replace_table(df, name)
-    T.write_csv(stored, T.csv_path(df.sparkSession, name))
-    return stored
+    kept = T.keep(df)  # the rows of this run, whoever replaces the table next
+    T.replace_table(kept, name)
+    T.write_csv(kept, T.csv_path(df.sparkSession, name))
+    return kept
 
 
 # --- geocoding ----------------------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from geoenrich.plans import queries as Q
+from geoenrich.session import output_root
 from geoenrich.sources import tables as T
 
 
@@ -34,3 +36,24 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     T.write_csv(df, path)
     back = [tuple(r) for r in T.read_csv_text(spark, path, df.columns).collect()]
     assert sorted(back, key=repr) == sorted([("a,b", ' "q" ', "x\ny", "Évry "), (None, None, "  ", "plain")], key=repr)
+
+
+def test_runs_at_the_same_time_keep_their_own_rows(spark, tmp_path):
+    output = output_root(spark)
+    spark.conf.set("spark.geoenrich.output.dir", str(tmp_path))
+    try:
+        first, place_first = T.write_result(spark.range(5), "shared")
+        _, place_second = T.write_result(spark.range(7), "shared")
+        place_second()
+        T.replace_table(spark.range(3), "shared")
+        assert first.count() == 5
+        place_first()
+        assert T.stored_result(spark, "shared").count() == 5
+    finally:
+        spark.conf.set("spark.geoenrich.output.dir", output)
+
+
+def test_results_outlive_the_table(spark, data_root):
+    once = Q.geocode_customers(spark, f"{data_root}/sf0.001")
+    Q.geocode_customers(spark, f"{data_root}/sf0.001")
+    assert once.select("nom").collect()
