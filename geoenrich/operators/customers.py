@@ -6,12 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.text import fold_first_name
 
 
+def _digest(values: Column) -> Column:
+    """128 bits that stand for a struct of values, NULL apart from the empty text."""
+    return F.unhex(F.md5(F.to_json(values)))
+
+
 def current_records(customers: DataFrame) -> DataFrame:
     """One row per customer: the row with the highest ``id``, with ``records`` and ``addresses`` counts.
 
@@ -20,26 +25,21 @@ def current_records(customers: DataFrame) -> DataFrame:
     Counts of an earlier run are replaced.
     """
     columns = [c for c in customers.columns if c not in ("records", "addresses")]
-    keyed = customers.select(
-        *columns,
-        fold_first_name(F.trim("prenom")).alias("_first"),
-        fold_first_name(F.trim("nom")).alias("_last"),
-        F.when(F.col("id_client").isNull(), F.struct(*[c for c in columns if c != "id"])).alias("_whole"),
-    )
-    person = ["id_client", "_first", "_last", "_whole"]
+    whole = F.when(F.col("id_client").isNull(), F.struct(*[c for c in columns if c != "id"]))
+    # Counting needs no more than digests of person and address, so that whole rows are shuffled only once.
+    person = F.struct("id_client", fold_first_name(F.trim("prenom")), fold_first_name(F.trim("nom")), whole)
+    keyed = customers.select(*columns).withColumn("_person", _digest(person))
     # One row per person and address first, so that a number with very many rows is reduced before it meets in one task.
-    places = keyed.groupBy(*person, *[F.col(c).alias(f"_{c}") for c in ("adresse", "cp", "ville")]).agg(
-        F.max_by(F.struct(*columns), "id").alias("_latest"), F.count("*").alias("_rows")
+    places = keyed.groupBy("_person", _digest(F.struct("adresse", "cp", "ville")).alias("_place")).agg(
+        F.max("id").alias("_latest"), F.count("*").alias("_rows")
     )
-    return (
-        places.groupBy(*person)
-        .agg(
-            F.max_by("_latest", F.col("_latest.id")).alias("_latest"),
-            F.sum("_rows").alias("records"),
-            F.count("*").alias("addresses"),
-        )
-        .select("_latest.*", "records", "addresses")
+    people = places.groupBy("_person").agg(
+        F.max("_latest").alias("_latest"), F.sum("_rows").alias("records"), F.count("*").alias("addresses")
     )
+    rows = keyed.withColumnRenamed("_person", "_owner")
+    latest = people.join(rows, (F.col("_latest") == F.col("id")) & (F.col("_person") == F.col("_owner")), "left")
+    # An id that a person has twice still gives one row.
+    return latest.dropDuplicates(["_latest", "_person"]).select(*columns, "records", "addresses")
 
 
 def segment_areas(areas: DataFrame, measures: Sequence[str], size: str, segments: int, attempts: int = 8) -> DataFrame:

@@ -51,3 +51,12 @@ def test_closest_town_name(spark):
     asked = spark.createDataFrame([(1000, "St-Roch", 4), (2000, "bab", 1), (3000, "X", 1), (1000, None, 2), (None, "BAC", 1)], "cp int, ville string, customers long")
     got = {(r.cp, r.ville): (r.suggestion, r.distance) for r in closest_towns(asked, towns).collect()}
     assert got == {(1000, "St-Roch"): ("SAINT ROCH", 3), (2000, "bab"): ("BAA", 1), (3000, "X"): (None, None), (1000, None): (None, None), (None, "BAC"): (None, None)}
+
+
+def test_current_record_keeps_one_row_and_moves_rows_once(spark):
+    columns = "id long, prenom string, nom string, adresse string, cp int, ville string, id_client string"
+    rows = [(1, "Zoé", "Roy", "a", 1, "T", "7"), (2, "ZOE", " Roy", "b", 1, "T", "7"), (2, "ZOE", " Roy", "b", 1, "T", "7"), (3, "Zoé", "Roy", None, 1, "T", None),
+            (4, "Zoé", "Roy", None, 1, "T", None), (5, "Zoé", "Roy", "", 1, "T", None)]
+    once = current_records(spark.createDataFrame(rows, columns))
+    assert sorted((r.id, r.records, r.addresses) for r in once.collect()) == [(2, 3, 2), (4, 2, 1), (5, 1, 1)]
+    assert "max_by(" not in once._jdf.queryExecution().optimizedPlan().toString()  # which would carry whole rows through both counts
