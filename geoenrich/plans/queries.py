@@ -65,7 +65,7 @@ def with_profile(spark: SparkSession, folder: str, geo: DataFrame | None = None,
 def _write_enriched(df: DataFrame, name: str) -> DataFrame:
     kept = T.keep(df)  # the rows of this run, whoever replaces the table next
     T.replace_table(kept, name)
-    T.write_csv(kept, T.csv_path(df.sparkSession, name))
+    T.write_csv(kept, T.csv_path(df.sparkSession, name), compress=True)
     return kept
 
 

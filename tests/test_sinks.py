@@ -57,3 +57,10 @@ def test_results_outlive_the_table(spark, data_root):
     once = Q.geocode_customers(spark, f"{data_root}/sf0.001")
     Q.geocode_customers(spark, f"{data_root}/sf0.001")
     assert once.select("nom").collect()
+
+
+def test_large_exports_are_compressed(spark, tmp_path):
+    df = spark.createDataFrame([("é\nx", None), ("", "b")], "c1 string, c2 string")
+    assert T.write_csv(df, f"{tmp_path}/csv", count=True, compress=True) == 2
+    assert {p.suffix for p in (tmp_path / "csv").glob("part-*")} == {".gz"}
+    assert sorted(map(tuple, T.read_csv_text(spark, f"{tmp_path}/csv", df.columns).collect()), key=repr) == [("é\nx", None), (None, "b")]
