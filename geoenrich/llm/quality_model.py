@@ -69,22 +69,46 @@ def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
     yield data
 
 
+class _Packed:
+    """Buckets, counts and label of a text, at three bytes a feature; unpacks like a tuple of them.
+
+    As the buckets are sorted, their low 16 bits and the places where the higher ones rise are enough. Counts over 255 are kept apart.
+    """
+
+    __slots__ = ("low", "rises", "few", "many", "label")
+
+    def __init__(self, ids: np.ndarray, counts: np.ndarray, label: int, low: np.ndarray, few: np.ndarray) -> None:
+        low[:], few[:] = ids & 0xFFFF, np.minimum(counts, 255)
+        self.low, self.few, self.label = low, few, label
+        self.rises = np.searchsorted(ids, range(1 << 16, 1 << BUCKET_BITS, 1 << 16)).tolist()
+        places = np.flatnonzero(counts > 255)
+        self.many = (places, counts[places]) if len(places) else None
+
+    def __iter__(self) -> Iterator:
+        ids, counts = self.low.astype(np.int32), self.few.astype(np.float32)
+        for place in self.rises:
+            ids[place:] += 1 << 16
+        if self.many:
+            counts[self.many[0]] = self.many[1]
+        return iter((ids, counts, self.label))
+
+
 class _Examples:
-    """Features of the training texts in a few large arrays, whose memory goes back to the system after training."""
+    """Features of the training texts in a few large arrays, whose memory goes back to the system after training.
+
+    An array takes memory only as far as it is filled.
+    """
 
-    def __init__(self, block: int = 1 << 22) -> None:
+    def __init__(self, block: int = 1 << 25) -> None:
         self.block, self.room, self.found = block, 0, []
 
     def add(self, ids: np.ndarray, counts: np.ndarray, label: int) -> None:
-        if counts.max() > 65535:  # rare enough to have room of its own
-            self.found.append((ids.astype(np.int32), counts.astype(np.float32), label))
-            return
+        """A text's buckets, sorted and each once, with their counts."""
         if self.room < len(ids):
             self.room = max(self.block, len(ids))
-            self.ids, self.counts = np.empty(self.room, np.int32), np.empty(self.room, np.uint16)
-        at = slice(len(self.ids) - self.room, len(self.ids) - self.room + len(ids))
-        self.ids[at], self.counts[at] = ids, counts
-        self.found.append((self.ids[at], self.counts[at], label))
+            self.low, self.few = np.empty(self.room, np.uint16), np.empty(self.room, np.uint8)
+        at = slice(len(self.low) - self.room, len(self.low) - self.room + len(ids))
+        self.found.append(_Packed(ids, counts, label, self.low[at], self.few[at]))
         self.room -= len(ids)
 
 
@@ -107,7 +131,7 @@ def train_gains(examples: Sequence[tuple[int, str, int]], dimensions: int = 8, e
     for _ in range(epochs):
         for i in random.permutation(len(documents)):
             ids, counts, label = documents[i]
-            shares = counts / np.float32(counts.sum())
+            shares = counts / np.float32(counts.sum(dtype=np.float64))
             mean = shares @ vectors[ids]
             logits = mean @ output + offset
             wrong = np.exp(logits - logits.max())

@@ -113,6 +113,16 @@ def test_training_counts_every_repeat_of_a_feature():
     assert [(ids.tolist(), counts.tolist()) for ids, counts, _ in examples.found] == [([5, 9], [3, 65535]), ([5, 9], [1, 70000]), ([5, 9], [2, 2])]
 
 
+def test_training_keeps_a_feature_in_three_bytes():
+    examples = quality_model._Examples()
+    ids, counts = np.array([5, 70_000, 70_001, 200_000]), np.array([3, 255, 256, 70_000])
+    examples.add(ids, counts, 0)
+    kept = examples.found[0]
+    assert kept.low.nbytes + kept.few.nbytes == 3 * len(ids)
+    got_ids, got_counts, label = kept
+    assert (got_ids.tolist(), got_counts.tolist(), label) == (ids.tolist(), counts.tolist(), 0)
+
+
 def test_near_copies_match_brute_force(spark):
     random = np.random.default_rng(1)
     words = [f"w{i}" for i in range(300)]
