@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+import types
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +51,33 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     return [tuple(r) for r in sorted(rows)]
 
 
+def _kept() -> dict[str, tuple[int | None, Any]]:
+    """What this Python worker keeps from task to task, with the task that last asked for it."""
+    return sys.modules.setdefault("_kept_by_worker", types.ModuleType("_kept_by_worker")).__dict__.setdefault("found", {})
+
+
+def _task() -> int | None:
+    context = TaskContext.get()
+    return context.taskAttemptId() if context else None
+
+
+def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned when the worker process first asked for ``name``; kept until it does other work in small batches."""
+    found = _kept()
+    value = found[name][1] if name in found else make()
+    found[name] = _task(), value
+    return value
+
+
 def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000, text: str | None = None, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """All rows of ``batches``, at most ``rows`` at a time, with ``size`` bytes in the column ``text`` or a single row.
 
     Arrow keeps the memory of batches that are done. Python workers outlive their tasks, so it is
-    handed back here, or idle workers would hold it beside those that run.
+    handed back here, or idle workers would hold it beside those that run. So is what the worker kept for tasks of another kind.
     """
+    found, task = _kept(), _task()
+    for name in [name for name, (user, _) in found.items() if user != task]:
+        del found[name]
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
             part = batch.slice(first, rows)

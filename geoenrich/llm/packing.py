@@ -15,8 +15,6 @@ from __future__ import annotations
 
 import json
 import os
-import sys
-import types
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
@@ -30,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geoenrich.llm.common import in_small_batches, read_table
+from geoenrich.llm.common import in_small_batches, kept_by_worker, read_table
 from geoenrich.session import materialize
 
 CAPACITY = 4096
@@ -98,10 +96,7 @@ class WordIds(dict):
 
 def _word_ids(tokenizer_file: str) -> WordIds:
     """The cache for one tokenizer, kept by the worker process from task to task."""
-    kept = sys.modules.setdefault("_kept_token_ids", types.ModuleType("_kept_token_ids")).__dict__
-    if tokenizer_file not in kept:
-        kept[tokenizer_file] = WordIds(tokenizer_file)
-    return kept[tokenizer_file]
+    return kept_by_worker(f"token ids of {tokenizer_file}", partial(WordIds, tokenizer_file))
 
 
 def token_ids(text: str, words: WordIds) -> bytes:

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -123,6 +124,21 @@ def test_training_keeps_a_feature_in_three_bytes():
     assert (got_ids.tolist(), got_counts.tolist(), label) == (ids.tolist(), counts.tolist(), 0)
 
 
+def test_workers_drop_what_other_tasks_kept(monkeypatch):
+    running = [1]
+    monkeypatch.setattr(common, "_task", lambda: running[0])
+    batches = [pa.record_batch([pa.array([1, 2])], names=["n"])]
+    first = common.kept_by_worker("words", dict)
+    list(common.in_small_batches(batches))
+    running[0] = 2
+    assert common.kept_by_worker("words", dict) is first
+    list(common.in_small_batches(batches))
+    assert common.kept_by_worker("words", dict) is first
+    running[0] = 3
+    list(common.in_small_batches(batches))
+    assert common.kept_by_worker("words", dict) is not first
+
+
 def test_near_copies_match_brute_force(spark):
     random = np.random.default_rng(1)
     words = [f"w{i}" for i in range(300)]
