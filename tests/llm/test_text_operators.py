@@ -15,8 +15,11 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from geoenrich.llm import chat_format, common, decontaminate, html_text, packing, quality_model, quality_rules, simhash, toxicity, url_filter, warc
+from geoenrich.llm import (
+    chat_format, common, components, decontaminate, html_text, packing, quality_model, quality_rules, simhash, toxicity, url_filter, warc,
+)
 from geoenrich.llm.components import connected_components
+from geoenrich.session import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 SENTENCE = "the quick brown fox jumps over the lazy dog and runs far away from the old stone house by the river "
@@ -373,3 +376,19 @@ def test_components_of_a_crowded_node(spark):
     star = [(5000, i) for i in range(10, 2000)] + [(i, i + 1) for i in range(3000, 3040)] + [(7, 7), (None, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(star, "a long, b long")).collect()}
     assert got == {**{i: 10 for i in [*range(11, 2000), 5000]}, **{i: 3000 for i in range(3001, 3041)}}
+
+
+def test_rounds_of_components_have_small_plans(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(components, "materialize", noted)
+    chain = spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")
+    assert {(r.node, r.root) for r in components.connected_components(chain).collect()} == {(i, 0) for i in range(1, 10)}
+    assert len(plans) > 1 and max(p.count("Exchange ") for p in plans) <= 10  # Spark's driver keeps every version of each plan
+    plans.clear()
+    pairs = spark.createDataFrame([(2 * i, 2 * i + 1) for i in range(9)], "a long, b long")
+    assert components.connected_components(pairs).count() == 9 and len(plans) == 1
