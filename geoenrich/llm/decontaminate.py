@@ -83,10 +83,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
     sized = items.withColumn("length", F.size("item"))
     wanted = sized.select("length", F.posexplode("item").alias("item_at", "shingle")).distinct()
     texts = documents.select("text", _text_key("text").alias("text_key"))
-    runs = with_shingles(texts, "text").select("text_key", F.posexplode_outer("shingles").alias("at", "shingle"))
+    runs = with_shingles(texts, "text").select(
+        "text_key", F.size("shingles").alias("runs"), F.posexplode_outer("shingles").alias("at", "shingle")
+    )
+    # A window over the edge of a text is shorter, so one may also do best that ends or begins with the shared run.
+    until, since = F.col("at") + 1, F.col("runs") - F.col("at")
+    over_edge = [
+        F.when((inside < F.col("length")) & (inside / F.col("length") >= min_similarity), word)
+        for inside, word in ((until, until - F.col("length")), (since, F.col("at")))
+    ]
     windows = materialize(
         lookup_join(runs, wanted, "shingle", "inner")
-        .select("text_key", "length", (F.col("at") - F.col("item_at")).alias("word"))
+        .select("text_key", "length", F.explode(F.array(F.col("at") - F.col("item_at"), *over_edge)).alias("word"))
+        .where(F.col("word").isNotNull())
         .distinct()
     )
     # Only the texts that have a window are read again.
